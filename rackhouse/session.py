@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -29,15 +30,20 @@ def build_session(app_name: str = "rackhouse", master: str | None = None, conf:
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by `spark.checkpoint.dir`.
+    """The shared checkpoint folder named by `spark.checkpoint.dir`, set on the session if needed.
 
-    Only when the cluster names none (local tests) is `fallback` set as the checkpoint folder.
+    Only when the session names none is `fallback` used; in local mode without a fallback a fresh
+    temporary folder is taken. On a cluster the setting must name a shared folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
     if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
+        fallback = tempfile.mkdtemp(prefix="rackhouse-checkpoint-")
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
