@@ -192,3 +192,23 @@ def column_width_job(spark: SparkSession, base_dir: str) -> DataFrame:
     hosts = host_inventory(read_table(spark, base_dir, "monitor_replies"))
     return column_width(hosts, "host_inventory", "SD_Name").unionByName(
         column_width(_san(spark, base_dir), "san_report", "SystemDisplayName"))
+
+
+# Reference statements (DuckDB dialect) over the landed tables, used by the tests.
+NAN_TO_NULL_SQL = """
+SELECT storage_group_name, server_name, system_display_name, app_id, application_name,
+       CASE WHEN isnan(total_size_tb) THEN NULL ELSE total_size_tb END AS total_size_tb,
+       CASE WHEN isnan(used_tb) THEN NULL ELSE used_tb END AS used_tb
+FROM san_master
+"""
+
+DUPLICATE_MASTER_KEYS_SQL = """
+SELECT 'nas_master' AS sheet, 'path' AS key_column, path AS key_value, count(*) AS copies
+FROM nas_master GROUP BY path HAVING count(*) >= 2
+UNION ALL
+SELECT 'san_master', 'storage_group_name', storage_group_name, count(*)
+FROM san_master GROUP BY storage_group_name HAVING count(*) >= 2
+UNION ALL
+SELECT 'san_master', 'server_name', server_name, count(*)
+FROM san_master GROUP BY server_name HAVING count(*) >= 2
+"""
