@@ -204,3 +204,27 @@ def eosl_exposure_job(spark: SparkSession, base_dir: str, as_of: dt.date = dt.da
 def asset_backup_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from rackhouse.plans.backup import backup_jobs_job
     return asset_backup_coverage(asset_hosts(_pages(spark, base_dir)), backup_jobs_job(spark, base_dir))
+
+
+# Reference statements (DuckDB dialect) over the landed tables, used by the tests.
+VIEW_CATALOG_SQL = """
+WITH latest AS (
+  SELECT body FROM asset_pages
+  WHERE endpoint = 'views' AND status = 200 AND json_valid(body)
+  ORDER BY fetched_at DESC, page_id DESC LIMIT 1)
+SELECT json_extract_string(item, '$.viewName') AS view_name
+FROM latest, unnest(json_extract(body, '$.data[*]')) AS t(item)
+"""
+
+MIDDLEWARE_HOSTS_SQL = """
+WITH pages AS (
+  SELECT body, row_number() OVER (PARTITION BY view_name, skip ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM asset_pages
+  WHERE endpoint = 'data' AND status = 200 AND json_valid(body) AND view_name = 'vw_middleware_inventory'),
+recs AS (
+  SELECT json_extract_string(r, '$.Asset_ID') AS Asset_ID, json_extract_string(r, '$.SS_Name') AS label
+  FROM pages, unnest(json_extract(body, '$.data[*]')) AS t(r) WHERE rn = 1)
+SELECT Asset_ID, label,
+       split_part(string_split(label, ' ')[-1], '.', 1) AS host
+FROM recs
+"""

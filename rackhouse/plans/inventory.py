@@ -186,3 +186,14 @@ def host_vm_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_capacity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     bags = attribute_bags(_replies(spark, base_dir))
     return cluster_capacity(vm_rows(bags), host_rows(bags))
+
+
+# Reference statement (DuckDB dialect) over the landed tables, used by the tests.
+RESOURCE_IDS_SQL = """
+WITH pages AS (
+  SELECT DISTINCT reply_id, resource_kind, body FROM monitor_replies
+  WHERE endpoint = 'resources' AND status = 200 AND json_valid(body))
+SELECT resource_kind, json_extract_string(e, '$.identifier') AS resource_id
+FROM pages, unnest(json_extract(body, '$.resourceList[*]')) AS t(e)
+WHERE json_extract_string(e, '$.identifier') IS NOT NULL
+"""

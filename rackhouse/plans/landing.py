@@ -118,3 +118,18 @@ def ingest_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_counts_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_counts_summary(*_three(spark, base_dir))
+
+
+# Reference statement (DuckDB dialect) over the landed tables, used by the tests.
+INGEST_COUNTS_SQL = """
+SELECT DISTINCT 'resources:' || resource_kind AS source, reply_id AS page_id,
+       coalesce(json_array_length(json_extract(body, '$.resourceList')), 0)::BIGINT AS records
+FROM monitor_replies WHERE endpoint = 'resources' AND status = 200 AND json_valid(body)
+UNION ALL
+SELECT DISTINCT 'data:' || view_name, page_id, coalesce(json_array_length(json_extract(body, '$.data')), 0)::BIGINT
+FROM asset_pages WHERE endpoint = 'data' AND status = 200 AND json_valid(body)
+UNION ALL
+SELECT DISTINCT endpoint, reply_id,
+       coalesce(json_array_length(json_extract(body, '$.results')), json_array_length(json_extract(body, '$.data')), 0)::BIGINT
+FROM storage_replies WHERE status = 200 AND json_valid(body)
+"""

@@ -212,3 +212,14 @@ UNION ALL
 SELECT 'san_master', 'server_name', server_name, count(*)
 FROM san_master GROUP BY server_name HAVING count(*) >= 2
 """
+
+STORAGE_GROUPS_SQL = """
+WITH pages AS (
+  SELECT tenant, body, row_number() OVER (PARTITION BY request_url ORDER BY fetched_at DESC, reply_id DESC) AS rn
+  FROM storage_replies WHERE endpoint = 'storage_groups' AND status = 200 AND json_valid(body))
+SELECT tenant, json_extract_string(g, '$.id') AS id, json_extract_string(g, '$.name') AS name,
+       json_extract_string(g, '$.array') AS "array",
+       CAST(json_extract(g, '$.total_size') AS BIGINT) AS total_size,
+       CAST(json_extract(g, '$.allocated_size') AS BIGINT) AS allocated_size
+FROM pages, unnest(json_extract(body, '$.results[*]')) AS t(g) WHERE rn = 1
+"""

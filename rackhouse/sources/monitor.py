@@ -69,7 +69,7 @@ def latest_metrics(replies: DataFrame, wanted: dict[str, list[str]]) -> DataFram
     def no_data(s: Column) -> Column:
         data = F.try_variant_get(s, "$.data", "variant")
         arr = F.try_variant_get(s, "$.data", "array<variant>")
-        return data.isNull() | F.is_variant_null(data) | (F.size(arr) == 0)
+        return data.isNull() | F.is_variant_null(data) | F.coalesce(F.size(arr) == 0, F.lit(False))
 
     ok = (F.size(values) > 0) & ~F.exists(kept, no_data)
     rows = (latest.where(F.coalesce(ok, F.lit(False)))
