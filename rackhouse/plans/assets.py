@@ -58,7 +58,7 @@ def application_assets(pages: DataFrame, view: str = APP_VIEW) -> DataFrame:
 def short_versions(pages: DataFrame, sheets: DataFrame) -> DataFrame:
     """Major.minor of database versions (source db) and end-of-life catalogue versions (source eol)."""
     db = view_records(pages, DB_VIEW).select(
-        F.lit("db").alias("source"), F.col("record_id").alias("id"),
+        F.lit("db").alias("source"), src.record_field(["Asset_ID"]).alias("id"),
         src.record_field(["DB_Version_Number"]).alias("version"))
     eol = end_of_life_catalog(sheets).select(F.lit("eol").alias("source"), F.lit(None).cast("string").alias("id"),
                                              q("Version").alias("version"))

@@ -22,17 +22,17 @@ HOURLY_SCHEMA = "fleet string, window_start timestamp_ntz, Status string, jobs b
 LATEST_SCHEMA = "resource_id string, endpoint string, resource_kind string, reply_id bigint, fetched_at timestamp_ntz"
 
 
-def hourly_job_status(lines: DataFrame, headers: DataFrame, reports: DataFrame, lateness: str = "7 days") -> DataFrame:
+def hourly_job_status(lines: DataFrame, headers: DataFrame, reports: DataFrame, n_fields: int,
+                      lateness: str = "7 days") -> DataFrame:
     """Streaming count of backup jobs per fleet, start hour and status.
 
     `lines` is the stream of report lines; `headers` (report_id, _hdr array of names) and `reports`
     are static lookups joined to each micro-batch. The watermark on Start Time lets rows up to
     `lateness` behind the latest start seen still count; older windows are final and their state
-    is dropped.
+    is dropped. Lines are parsed into `n_fields` fields, the widest header of the landed reports.
     """
-    n = 64
     rows = (lines.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))
-                 .select("report_id", parse_fields(F.col("line"), n).alias("_vals"))
+                 .select("report_id", parse_fields(F.col("line"), n_fields).alias("_vals"))
                  .join(headers, "report_id")
                  .join(reports.where(F.col("status") == 200).select("report_id", "fleet"), "report_id"))
 
@@ -82,7 +82,7 @@ def run_hourly_job_status(spark: SparkSession, base_dir: str, out_path: str, che
     headers = (static_lines.where(F.col("line_no") == 0)
                            .select("report_id", parse_fields(F.col("line"), n).alias("_hdr")))
     stream = landing_stream(spark, LINES_SCHEMA, lines_path or f"{base_dir}/backup_report_lines.parquet")
-    query = (hourly_job_status(stream, headers, read_table(spark, base_dir, "backup_reports"))
+    query = (hourly_job_status(stream, headers, read_table(spark, base_dir, "backup_reports"), n)
              .writeStream.outputMode("update").foreachBatch(upsert_writer(out_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
