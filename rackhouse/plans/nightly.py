@@ -31,7 +31,19 @@ def storage_analysis_load(spark: SparkSession, sheet: DataFrame, warehouse: str
 
 def publishing_jobs(spark: SparkSession, base_dir: str,
                     as_of: dt.datetime = backup.RUN_START) -> list[tuple[str, Callable[[], DataFrame], str | None]]:
-    """(table, plan builder, lookup key) for every table of the nightly run."""
+    """(table, plan builder, lookup key) for every table of the nightly run.
+
+    The backup jobs of both fleets come from one checkpointed computation, so report lines are
+    parsed once per run rather than once per fleet.
+    """
+    staged: dict[str, DataFrame] = {}
+
+    def jobs_of(fleet: str) -> DataFrame:
+        if "jobs" not in staged:
+            checkpoint_dir(spark)
+            staged["jobs"] = backup.backup_jobs_job(spark, base_dir, None, as_of).checkpoint()
+        return staged["jobs"].where(staged["jobs"]["fleet"] == fleet)
+
     return [
         ("vm_inventory", lambda: inventory.vm_inventory_job(spark, base_dir), None),
         ("host_inventory", lambda: inventory.host_inventory_job(spark, base_dir), "SD_Name"),
@@ -39,8 +51,8 @@ def publishing_jobs(spark: SparkSession, base_dir: str,
         ("middleware_assets", lambda: assets.middleware_assets_job(spark, base_dir), None),
         ("hardware_lifecycle", lambda: assets.hardware_lifecycle_job(spark, base_dir), None),
         ("application_assets", lambda: assets.application_assets_job(spark, base_dir), None),
-        ("backup_jobs_image", lambda: backup.backup_jobs_job(spark, base_dir, "image", as_of), None),
-        ("backup_jobs_agent", lambda: backup.backup_jobs_job(spark, base_dir, "agent", as_of), None),
+        ("backup_jobs_image", lambda: jobs_of("image"), None),
+        ("backup_jobs_agent", lambda: jobs_of("agent"), None),
         ("nas_report", lambda: storage.nas_report_job(spark, base_dir), None),
         ("san_report", lambda: storage.san_report_job(spark, base_dir), "SystemDisplayName"),
         ("backup_clients", lambda: backup.backup_clients_job(spark, base_dir), None),
