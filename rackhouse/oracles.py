@@ -4,9 +4,9 @@ Each statement runs over the landed tables registered as views under their table
 statements themselves live beside the jobs they describe.
 """
 
-from rackhouse.plans.assets import MIDDLEWARE_HOSTS_SQL, VIEW_CATALOG_SQL
+from rackhouse.plans.assets import ASSET_RECORDS_SQL, MIDDLEWARE_HOSTS_SQL, VIEW_CATALOG_SQL
 from rackhouse.plans.inventory import RESOURCE_IDS_SQL
-from rackhouse.plans.landing import INGEST_COUNTS_SQL
+from rackhouse.plans.landing import INGEST_COUNTS_SQL, PAGE_COUNTS_SUMMARY_SQL
 from rackhouse.plans.storage import DUPLICATE_MASTER_KEYS_SQL, NAN_TO_NULL_SQL, STORAGE_GROUPS_SQL
 
 ORACLE_SQL = {
@@ -17,6 +17,8 @@ ORACLE_SQL = {
     "resource_ids": RESOURCE_IDS_SQL,
     "storage_groups": STORAGE_GROUPS_SQL,
     "ingest_counts": INGEST_COUNTS_SQL,
+    "page_counts_summary": PAGE_COUNTS_SUMMARY_SQL,
+    "asset_records": ASSET_RECORDS_SQL,
 }
 
 
@@ -31,4 +33,6 @@ def jobs():
         "resource_ids": inventory.resource_ids_job,
         "storage_groups": storage.storage_groups_job,
         "ingest_counts": landing.ingest_counts_job,
+        "page_counts_summary": landing.page_counts_summary_job,
+        "asset_records": assets.asset_records_job,
     }

@@ -228,3 +228,15 @@ SELECT Asset_ID, label,
        split_part(string_split(label, ' ')[-1], '.', 1) AS host
 FROM recs
 """
+
+ASSET_RECORDS_SQL = """
+WITH pages AS (
+  SELECT view_name, skip, json_extract(body, '$.data[*]') AS items,
+         row_number() OVER (PARTITION BY view_name, skip ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM asset_pages WHERE endpoint = 'data' AND status = 200 AND json_valid(body)),
+recs AS (
+  SELECT view_name, skip, unnest(items) AS r, generate_subscripts(items, 1) AS i FROM pages WHERE rn = 1)
+SELECT view_name, skip, (i - 1)::INTEGER AS pos,
+       coalesce(json_extract_string(r, '$.Asset_ID'), json_extract_string(r, '$.App_ID')) AS record_id
+FROM recs
+"""

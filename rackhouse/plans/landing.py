@@ -133,3 +133,22 @@ SELECT DISTINCT endpoint, reply_id,
        coalesce(json_array_length(json_extract(body, '$.results')), json_array_length(json_extract(body, '$.data')), 0)::BIGINT
 FROM storage_replies WHERE status = 200 AND json_valid(body)
 """
+
+PAGE_COUNTS_SUMMARY_SQL = """
+WITH pages AS (
+  SELECT DISTINCT 'resources:' || resource_kind AS source, reply_id AS id,
+         coalesce(status = 200 AND json_valid(body), false) AS ok,
+         coalesce(json_array_length(json_extract(body, '$.resourceList')), 0) AS n
+  FROM monitor_replies WHERE endpoint = 'resources'
+  UNION ALL
+  SELECT DISTINCT 'data:' || view_name, page_id, coalesce(status = 200 AND json_valid(body), false),
+         coalesce(json_array_length(json_extract(body, '$.data')), 0)
+  FROM asset_pages WHERE endpoint = 'data'
+  UNION ALL
+  SELECT DISTINCT endpoint, reply_id, coalesce(status = 200 AND json_valid(body), false),
+         coalesce(json_array_length(json_extract(body, '$.results')), json_array_length(json_extract(body, '$.data')), 0)
+  FROM storage_replies)
+SELECT source, count(*) FILTER (WHERE ok) AS pages, count(*) FILTER (WHERE NOT ok) AS failed,
+       coalesce(sum(n) FILTER (WHERE ok), 0)::BIGINT AS records
+FROM pages GROUP BY source
+"""
