@@ -11,13 +11,13 @@ DEFAULT_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy")
 
 
 def parse_mixed_timestamp(c: str | Column, formats: tuple[str, ...] = DEFAULT_FORMATS) -> Column:
-    """The first format that parses the whole text, as a wall-clock TIMESTAMP_NTZ; otherwise NULL.
+    """The first format that parses the whole text, read in the session time zone; otherwise NULL.
 
     Impossible dates such as 31/02/2020, blanks and words give NULL.
     """
     text = F.trim(F.col(c) if isinstance(c, str) else c)
     parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.coalesce(*parsed)
 
 
 def expiry_date(c: str | Column, years: int = 5) -> Column:

@@ -32,13 +32,13 @@ def publishable(records: DataFrame, text_paths: tuple[str, ...] = ()) -> DataFra
 
 def database_assets(pages: DataFrame) -> DataFrame:
     """Database view records, flattened, with `DB_Version_Short` (major.minor) added."""
-    flat = publishable(view_records(pages, DB_VIEW), ("DB_Version_Number",))
+    flat = publishable(view_records(pages, DB_VIEW), ("DB_Version_Number", "Asset_ID", "DB_Type"))
     return flat.withColumn("DB_Version_Short", short_version(q("DB_Version_Number")))
 
 
 def middleware_assets(pages: DataFrame) -> DataFrame:
     """Middleware view records, flattened, with `SS_Name` replaced by the short host it names."""
-    flat = publishable(view_records(pages, MIDDLEWARE_VIEW))
+    flat = publishable(view_records(pages, MIDDLEWARE_VIEW), ("SS_Name",))
     return flat.withColumn("SS_Name", host_from_label(q("SS_Name")))
 
 
@@ -127,7 +127,7 @@ def asset_backup_coverage(hosts: DataFrame, jobs: DataFrame) -> DataFrame:
     per_client = (jobs.withColumn("host", short_hostname(q("Client")))
                       .groupBy("host").agg(F.count(F.lit(1)).alias("jobs"),
                                            F.count_if(F.col("Status") == "Failed").alias("failed"),
-                                           F.max(job_time("Start Time")).alias("last_start")))
+                                           F.max(job_time("Start Time")).cast("timestamp").alias("last_start")))
     j = hosts.join(per_client, "host", "left")
     return j.select("host", F.coalesce("jobs", F.lit(0)).alias("jobs"), F.coalesce("failed", F.lit(0)).alias("failed"),
                     "last_start")

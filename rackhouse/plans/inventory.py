@@ -97,7 +97,7 @@ def vm_tag_lists(bags: DataFrame, tag_attribute: str = "summary|tagJson") -> Dat
 
 def host_cert_expiry(hosts: DataFrame, as_of: dt.date = dt.date(2026, 11, 30), within_days: int = 90) -> DataFrame:
     """Hosts whose certificate ends before `as_of + within_days` (already expired ones included)."""
-    cert_end = F.try_to_timestamp(q("Cert END"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).cast("timestamp_ntz")
+    cert_end = F.try_to_timestamp(q("Cert END"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
     start = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
     limit = start + F.make_dt_interval(F.lit(within_days))
     rows = hosts.select("Name", "Cluster", cert_end.alias("cert_end")).where(F.col("cert_end").isNotNull())

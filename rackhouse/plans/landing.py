@@ -13,12 +13,16 @@ from rackhouse.sources.landing import json_body, read_table
 
 
 def _classify(df: DataFrame, table: str, id_col: str, target: list[str], ok_status: Column,
-              parses: Column) -> DataFrame:
-    """One row per distinct landed id that is unusable, with the first reason that applies."""
+              parses: Column, replaceable: Column | None = None) -> DataFrame:
+    """One row per distinct landed id that is unusable, with the first reason that applies.
+
+    Only `replaceable` replies (by default all) can be superseded by a later one for the same target.
+    """
     rows = df.select(F.col(id_col).alias("id"), *target, "fetched_at",
-                     (F.col("status") == ok_status).alias("_status_ok"), parses.alias("_parses"))
+                     (F.col("status") == ok_status).alias("_status_ok"), parses.alias("_parses"),
+                     (F.lit(True) if replaceable is None else replaceable).alias("_replaceable"))
     ids = rows.dropDuplicates(["id"])
-    usable = ids.where(F.col("_status_ok") & F.col("_parses"))
+    usable = ids.where(F.col("_status_ok") & F.col("_parses") & F.col("_replaceable"))
     w = Window.partitionBy(*[F.col(c) for c in target]).orderBy(F.col("fetched_at").desc(), F.col("id").desc())
     ranked = usable.withColumn("_rn", F.row_number().over(w))
     superseded = ranked.where(F.col("_rn") > 1).select("id", F.lit("superseded").alias("reason"))
@@ -29,14 +33,17 @@ def _classify(df: DataFrame, table: str, id_col: str, target: list[str], ok_stat
 
 def landing_validation(monitor_replies: DataFrame, asset_pages: DataFrame, backup_replies: DataFrame,
                        storage_replies: DataFrame) -> DataFrame:
-    """Landed replies no job may use: `status` (wrong status), `unparsable` or `superseded` (a later usable one exists)."""
-    m = _classify(monitor_replies, "monitor_replies", "reply_id", ["resource_kind", "resource_id", "endpoint", "page"],
-                  F.lit(200), json_body("body").isNotNull())
+    """Landed replies no job may use: `status` (wrong status), `unparsable` or `superseded` (a later usable one exists).
+
+    Resource-list pages and backup replies are never superseded, since jobs use all of them.
+    """
+    m = _classify(monitor_replies, "monitor_replies", "reply_id", ["resource_id", "endpoint"],
+                  F.lit(200), json_body("body").isNotNull(), F.col("endpoint") != "resources")
     a = _classify(asset_pages, "asset_pages", "page_id", ["endpoint", "view_name", "skip"], F.lit(200),
                   json_body("body").isNotNull())
     ok_backup = F.when(F.col("call") == "report", F.lit(201)).otherwise(F.lit(200))
     b = _classify(backup_replies, "backup_replies", "reply_id", ["fleet", "server", "call", "node_id"], ok_backup,
-                  xml_well_formed(F.col("body")))
+                  xml_well_formed(F.col("body")), F.lit(False))
     s = _classify(storage_replies, "storage_replies", "reply_id", ["request_url"], F.lit(200),
                   json_body("body").isNotNull())
     return reduce(DataFrame.unionByName, [m, a, b, s])
@@ -94,13 +101,13 @@ def page_counts_summary(monitor_replies: DataFrame, asset_pages: DataFrame, stor
 # ---- jobs over landed tables -------------------------------------------------------------
 
 def landing_validation_job(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """The quarantine list; with `quarantine_path`, also written there as a side table."""
+    """The quarantine list, published as a side table at `quarantine_path` (by default in the warehouse)."""
+    from rackhouse.plans.nightly import default_warehouse
+    from rackhouse.sinks.publish import replace_table
+
     out = landing_validation(read_table(spark, base_dir, "monitor_replies"), read_table(spark, base_dir, "asset_pages"),
                              read_table(spark, base_dir, "backup_replies"), read_table(spark, base_dir, "storage_replies"))
-    if quarantine_path:
-        from rackhouse.sinks.publish import replace_table
-        return replace_table(out, quarantine_path)
-    return out
+    return replace_table(out, quarantine_path or f"{default_warehouse(spark)}/landing_quarantine")
 
 
 def resource_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:

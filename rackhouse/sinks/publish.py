@@ -24,9 +24,14 @@ def new_run_id() -> str:
 
 
 def keyed_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by `key`, so each file covers a key range and lookups skip files by min/max."""
-    parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return df.repartitionByRange(int(parts), q(key)).sortWithinPartitions(q(key))
+    """Range-partition and sort by `key`, so each file covers a narrow key range and lookups skip files by min/max.
+
+    A hash of the row breaks ties, so a key with very many rows fills several files.
+    """
+    spread = F.xxhash64(*[q(c) for c in df.columns])
+    ranges = (q(key), spread)
+    out = df.repartitionByRange(partitions, *ranges) if partitions else df.repartitionByRange(*ranges)
+    return out.sortWithinPartitions(q(key))
 
 
 def replace_table(df: DataFrame, path: str, *, lookup_key: str | None = None, run_id: str | None = None,
@@ -45,7 +50,7 @@ def replace_table(df: DataFrame, path: str, *, lookup_key: str | None = None, ru
         .coalesce(1).write.mode("overwrite").json(f"{path}/commits/run={run}")
     if jdbc:
         opts = {"batchsize": "1000", "truncate": "false", **jdbc}
-        df.write.mode("overwrite").format("jdbc").options(**opts).save()
+        read_published(spark, path).write.mode("overwrite").format("jdbc").options(**opts).save()
     return read_published(spark, path)
 
 

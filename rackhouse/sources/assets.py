@@ -86,9 +86,15 @@ def key_paths(records: DataFrame, id_cols: list[str], value_col: str = "record")
     return out.select(*id_cols, "path", F.col("node").alias("leaf"), F.schema_of_variant("node").alias("leaf_type"))
 
 
-def variant_path(path: list[str]) -> str:
-    """A variant extraction path for a list of keys, bracket-quoted so keys may hold dots."""
-    return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in path)
+def value_at(record: Column, path: list[str], target: str) -> Column:
+    """The value at a list of keys as `target`, or NULL. Keys may hold any characters."""
+    node = record
+    for key in path[:-1]:
+        node = F.try_element_at(F.try_variant_get(node, "$", "map<string,variant>"), F.lit(key))
+    leaf = F.try_element_at(F.try_variant_get(node, "$", "map<string,variant>"), F.lit(path[-1]))
+    if any("'" in key for key in path):
+        return leaf if target == "variant" else F.try_variant_get(leaf, "$", target)
+    return F.try_variant_get(record, "$" + "".join(f"['{key}']" for key in path), target)
 
 
 def _spark_type(types: set[str]) -> str:
@@ -112,7 +118,8 @@ def flatten_records(records: DataFrame, id_cols: list[str] | None = None, value_
 
     A path absent from a record is NULL. Column types follow the values: integers as BIGINT, other
     numbers as DOUBLE, lists as JSON text, anything mixed as text. Paths in `text_paths` are always
-    text (versions stored as numbers keep their digits, `7.10` stays apart from `7.1`). The set of
+    text (versions stored as numbers keep their digits, `7.10` stays apart from `7.1`), and each has
+    a column even if no record holds it. Of names that differ only in case, the first is kept. The set of
     paths is metadata, one row per distinct key, gathered with one aggregate.
     """
     id_cols = id_cols or []
@@ -120,19 +127,22 @@ def flatten_records(records: DataFrame, id_cols: list[str] | None = None, value_
              .groupBy("path").agg(F.collect_set("leaf_type").alias("types"))
              .collect())
     order = sorted(paths, key=lambda r: r["path"])
-    cols = []
+    cols, taken = [], {c.lower() for c in id_cols}
     for r in order:
         name = ".".join(r["path"])
         target = "string" if name in text_paths else _spark_type(set(r["types"]))
-        vp = variant_path(r["path"])
+        if name.lower() in taken:
+            continue
+        taken.add(name.lower())
         if target == "json":
-            c = F.to_json(F.try_variant_get(F.col(value_col), vp, "variant"))
+            c = F.to_json(value_at(F.col(value_col), r["path"], "variant"))
         else:
-            c = F.try_variant_get(F.col(value_col), vp, target)
+            c = value_at(F.col(value_col), r["path"], target)
         cols.append(c.alias(name))
+    cols += [F.lit(None).cast("string").alias(name) for name in text_paths if name.lower() not in taken]
     return records.select(*id_cols, *cols)
 
 
 def record_field(path: list[str], target: str = "string", value_col: str = "record") -> Column:
     """One field of a nested record, by key path."""
-    return F.try_variant_get(F.col(value_col), variant_path(path), target)
+    return value_at(F.col(value_col), path, target)

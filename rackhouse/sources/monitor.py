@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from rackhouse.sources.landing import latest_per_target, usable_replies
 
 
+NUMERIC_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+
+
 def resource_ids(replies: DataFrame) -> DataFrame:
     """(resource_kind, resource_id) for every listed entry carrying an identifier.
 
     Copies landed under the same `reply_id` count once; a page landed again under a new id repeats
     its identifiers, as the source did.
     """
-    pages = usable_replies(replies.where(F.col("endpoint") == "resources")).dropDuplicates(["reply_id"])
-    items = pages.select("resource_kind",
-                         F.explode(F.try_variant_get("v", "$.resourceList", "array<variant>")).alias("item"))
-    return (items.select("resource_kind", F.try_variant_get("item", "$.identifier", "string").alias("resource_id"))
-                 .where(F.col("resource_id").isNotNull()))
+    pages = usable_replies(replies.where(F.col("endpoint") == "resources"))
+    listed = F.transform(F.try_variant_get("v", "$.resourceList", "array<variant>"),
+                         lambda item: F.try_variant_get(item, "$.identifier", "string"))
+    # Only the identifiers are shuffled to drop copies, not the parsed pages.
+    once = pages.select("reply_id", "resource_kind", listed.alias("ids")).dropDuplicates(["reply_id"])
+    return (once.select("resource_kind", F.explode("ids").alias("resource_id"))
+                .where(F.col("resource_id").isNotNull()))
 
 
 def latest_usable(replies: DataFrame, endpoint: str) -> DataFrame:
@@ -74,16 +79,16 @@ def latest_metrics(replies: DataFrame, wanted: dict[str, list[str]]) -> DataFram
     ok = (F.size(values) > 0) & ~F.exists(kept, no_data)
     rows = (latest.where(F.coalesce(ok, F.lit(False)))
                   .select("resource_kind", "resource_id", F.posexplode(kept).alias("pos", "stat")))
+    reading = F.try_variant_get("stat", "$.data[0]", "variant")
+    numeric = F.schema_of_variant(reading).rlike(NUMERIC_TYPES)
     return rows.select("resource_kind", "resource_id", F.col("pos").cast("int").alias("pos"),
                        key(F.col("stat")).alias("name"),
-                       F.try_variant_get("stat", "$.data[0]", "double").alias("value"))
+                       F.when(numeric, F.try_variant_get("stat", "$.data[0]", "double")).alias("value"))
 
 
 def decimal_text(x: Column) -> Column:
-    """A double as plain decimal text without exponent (`231434741.27` rather than `2.3143474127E8`)."""
-    plain = F.regexp_replace(F.regexp_replace(x.cast("string").try_cast("decimal(38,18)").cast("string"),
-                                              "0+$", ""), "\\.$", ".0")
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(F.abs(x) < 1e19, plain).otherwise(x.cast("string"))
+    """A double as plain decimal text with all its digits and no exponent (`231434741.27`, not `2.3143474127E8`)."""
+    return F.regexp_replace(F.call_function("format_number", x, F.lit("0.0" + "#" * 339)), ",", "")
 
 
 def merge_attributes(ids: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -9,43 +9,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackhouse import settings
 from rackhouse.plans.backup import job_time
-from rackhouse.sources.delimited import parse_fields
+from rackhouse.sources.delimited import delimited_records
 from rackhouse.sources.landing import json_body, read_table
 from rackhouse.streaming.keyed_table import read_current, upsert_writer
 
 LINES_SCHEMA = "report_id bigint, line_no int, line string"
 MONITOR_SCHEMA = ("reply_id bigint, resource_kind string, endpoint string, resource_id string, page int, "
                   "fetched_at timestamp_ntz, status int, body string")
-HOURLY_SCHEMA = "fleet string, window_start timestamp_ntz, Status string, jobs bigint"
+HOURLY_SCHEMA = "fleet string, window_start timestamp, Status string, jobs bigint"
 LATEST_SCHEMA = "resource_id string, endpoint string, resource_kind string, reply_id bigint, fetched_at timestamp_ntz"
 
 
-def hourly_job_status(lines: DataFrame, headers: DataFrame, reports: DataFrame, n_fields: int,
-                      lateness: str = "7 days") -> DataFrame:
-    """Streaming count of backup jobs per fleet, start hour and status.
+def hourly_job_status(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Backup jobs per fleet, start hour and status of parsed report rows."""
+    jobs = (rows.join(reports.where(F.col("status") == 200).select("report_id", "fleet"), "report_id")
+                .select("fleet", F.date_trunc("hour", job_time("Start Time").cast("timestamp")).alias("window_start"), "Status")
+                .where(F.col("window_start").isNotNull()))
+    return jobs.groupBy("fleet", "window_start", "Status").agg(F.count(F.lit(1)).alias("jobs"))
 
-    `lines` is the stream of report lines; `headers` (report_id, _hdr array of names) and `reports`
-    are static lookups joined to each micro-batch. The watermark on Start Time lets rows up to
-    `lateness` behind the latest start seen still count; older windows are final and their state
-    is dropped. Lines are parsed into `n_fields` fields, the widest header of the landed reports.
-    """
-    rows = (lines.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))
-                 .select("report_id", parse_fields(F.col("line"), n_fields).alias("_vals"))
-                 .join(headers, "report_id")
-                 .join(reports.where(F.col("status") == 200).select("report_id", "fleet"), "report_id"))
 
-    def cell(name: str):
-        pos = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
-        v = F.when(pos > 0, F.get(F.col("_vals"), pos - 1))
-        return F.when(v != "", v)
+class HourlyCounts:
+    """Hourly job counts kept in a folder, one micro-batch of report lines at a time.
+
+    Lines may arrive before their report's header; they wait in `waiting` until it does. `open` holds
+    the windows that may still change. A window that ends more than `lateness_days` before the latest
+    one seen is moved to `closed`, once. Each batch reads what the one before it wrote and overwrites
+    its own folders, so a replay after a stop gives the same result.
+    """
 
-    jobs = rows.select("fleet", cell("Status").alias("Status"), job_time(cell("Start Time")).cast("timestamp").alias("start"))
-    jobs = jobs.where(F.col("start").isNotNull()).withWatermark("start", lateness)
-    counts = jobs.groupBy("fleet", F.window("start", "1 hour").alias("w"), "Status").count()
-    return counts.select("fleet", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "Status",
-                         F.col("count").alias("jobs"))
+    def __init__(self, path: str, reports: DataFrame, lateness_days: int = 7):
+        self.path, self.reports, self.lateness_days = path, reports, lateness_days
+
+    def _before(self, part: str, schema: str, batch_id: int, spark: SparkSession) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.path}/{part}/batch={batch_id - 1}")
+
+    def _write(self, rows: DataFrame, part: str, batch_id: int) -> DataFrame:
+        target = f"{self.path}/{part}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        headers = self._write(batch.where("line_no = 0").unionByName(self._before("headers", LINES_SCHEMA, batch_id, spark)),
+                              "headers", batch_id)
+        lines = batch.where("line_no > 0").unionByName(self._before("waiting", LINES_SCHEMA, batch_id, spark))
+        self._write(lines.join(headers, "report_id", "left_anti"), "waiting", batch_id)
+        rows = delimited_records(lines.unionByName(headers.dropDuplicates(["report_id"])), ["report_id"], ["Status", "Start Time"])
+        before = self._before("open", HOURLY_SCHEMA, batch_id, spark)
+        latest = before.agg(F.max("window_start")).first()[0]
+        limit = F.lit(latest).cast("timestamp") - F.make_dt_interval(F.lit(self.lateness_days))
+        closed = F.coalesce(F.col("window_start") < limit, F.lit(False))
+        self._write(before.where(closed), "closed", batch_id)
+        new = hourly_job_status(rows, self.reports).where(~closed)
+        counts = (before.where(~closed).unionByName(new).groupBy("fleet", "window_start", "Status")
+                        .agg(F.sum("jobs").alias("jobs")))
+        self._write(counts, "open", batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Every window: the closed ones and those still open after the newest batch."""
+        def batches(part: str) -> DataFrame:
+            return spark.read.schema(f"{HOURLY_SCHEMA}, batch bigint").parquet(f"{self.path}/{part}")
+
+        newest = batches("open").select("batch").union(batches("closed").select("batch")).agg(F.max("batch")).first()[0]
+        still_open = batches("open").where(F.col("batch") == F.lit(newest))
+        return batches("closed").unionByName(still_open).drop("batch")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -75,18 +105,13 @@ def landing_stream(spark: SparkSession, schema: str, path: str) -> DataFrame:
 
 def run_hourly_job_status(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                           lines_path: str | None = None) -> DataFrame:
-    """Run the hourly count over all report lines available now; return the current table."""
-    from rackhouse.sources.delimited import max_fields
-    static_lines = read_table(spark, base_dir, "backup_report_lines")
-    n = max(max_fields(static_lines), len(settings.BACKUP_REPORT_COLUMNS))
-    headers = (static_lines.where(F.col("line_no") == 0)
-                           .select("report_id", parse_fields(F.col("line"), n).alias("_hdr")))
+    """Run the hourly count over all report lines available now; return all windows counted so far."""
+    counts = HourlyCounts(out_path, read_table(spark, base_dir, "backup_reports"))
     stream = landing_stream(spark, LINES_SCHEMA, lines_path or f"{base_dir}/backup_report_lines.parquet")
-    query = (hourly_job_status(stream, headers, read_table(spark, base_dir, "backup_reports"), n)
-             .writeStream.outputMode("update").foreachBatch(upsert_writer(out_path))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(counts.write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current(spark, out_path, ["fleet", "window_start", "Status"], HOURLY_SCHEMA)
+    return counts.current(spark)
 
 
 def run_latest_replies(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
