@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rackhouse.llm.rows import per_batch
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.S)
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>)""", re.S)
 # Elements whose content is raw text up to their end tag.
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in
        ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "object", "math")}
