@@ -33,8 +33,8 @@ def configured_servers(servers: DataFrame) -> DataFrame:
     return servers.select("fleet", "server").distinct()
 
 
-def first_pass(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("attempt") == 1)
+def first_pass(reports: DataFrame) -> DataFrame:
+    return reports.where(F.col("attempt") == 1)
 
 
 def missing_after(servers: DataFrame, rows: DataFrame) -> DataFrame:
@@ -43,12 +43,23 @@ def missing_after(servers: DataFrame, rows: DataFrame) -> DataFrame:
     return configured_servers(servers).join(present, ["fleet", "server"], "left_anti")
 
 
-def merge_retries(servers: DataFrame, rows: DataFrame) -> DataFrame:
-    """First-pass rows plus second-pass rows of servers still missing after the first pass."""
-    p1 = first_pass(rows)
-    missing = missing_after(servers, p1).withColumnRenamed("server", "queried_server")
-    p2 = rows.where(F.col("attempt") == 2).join(missing, ["fleet", "queried_server"], "left_semi")
-    return p1.unionByName(p2)
+def missing_first(servers: DataFrame, reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Configured servers that no row of the first-pass reports names."""
+    return missing_after(servers, src.report_rows(first_pass(reports), lines, ["Server"]))
+
+
+def second_pass(reports: DataFrame, missing: DataFrame) -> DataFrame:
+    """Second-pass reports of servers still missing after the first pass."""
+    return reports.where(F.col("attempt") == 2).join(missing, ["fleet", "server"], "left_semi").select(reports.columns)
+
+
+def merge_retries(servers: DataFrame, reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """First-pass rows plus second-pass rows of servers still missing after the first pass.
+
+    Which reports count is settled on the small report table, so one pass over the lines reads both.
+    """
+    counted = first_pass(reports).union(second_pass(reports, missing_first(servers, reports, lines)))
+    return src.report_rows(counted, lines)
 
 
 def last_day(rows: DataFrame, as_of: dt.datetime = RUN_START, days: int = 1) -> DataFrame:
@@ -59,25 +70,25 @@ def last_day(rows: DataFrame, as_of: dt.datetime = RUN_START, days: int = 1) ->
     return rows.where((start >= lo) & (start < hi))
 
 
-def backup_jobs(servers: DataFrame, rows: DataFrame, as_of: dt.datetime = RUN_START) -> DataFrame:
+def backup_jobs(servers: DataFrame, reports: DataFrame, lines: DataFrame, as_of: dt.datetime = RUN_START) -> DataFrame:
     """The published backup job rows: merged passes limited to the last day before `as_of`."""
-    return last_day(merge_retries(servers, rows), as_of)
+    return last_day(merge_retries(servers, reports, lines), as_of)
 
 
-def distinct_servers(rows: DataFrame) -> DataFrame:
+def distinct_servers(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (fleet, Server) of first-pass rows; case and spaces distinguish names."""
-    return first_pass(rows).select("fleet", "Server").distinct()
+    return src.report_rows(first_pass(reports), lines, ["Server"]).select("fleet", "Server").distinct()
 
 
-def retry_worklist(servers: DataFrame, rows: DataFrame, links: DataFrame) -> DataFrame:
+def retry_worklist(missing: DataFrame, links: DataFrame) -> DataFrame:
     """Report links of servers missing after the first pass: what the second pass fetches."""
-    missing = missing_after(servers, first_pass(rows))
     return links.join(missing, ["fleet", "server"], "left_semi").select("fleet", "server", "node_id", "link")
 
 
-def missing_servers(servers: DataFrame, rows: DataFrame) -> DataFrame:
+def missing_servers(servers: DataFrame, reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Configured servers with no job row in the counted reports of both passes (before any time window)."""
-    return missing_after(servers, merge_retries(servers, rows))
+    missing = missing_first(servers, reports, lines)
+    return missing_after(missing, src.report_rows(second_pass(reports, missing), lines, ["Server"]))
 
 
 def failures_by_server(jobs: DataFrame) -> DataFrame:
@@ -139,6 +150,26 @@ def top_clients(jobs: DataFrame, k: int = 20, spread: int = 64) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("fleet", "rank", "Client", "bytes_protected", "jobs")
 
 
+def client_recovery_points(rows: DataFrame, as_of: dt.datetime = RUN_START) -> DataFrame:
+    """Each client's last good backup, its age in hours at `as_of`, and the backups failed or missed since.
+
+    Only backup jobs with a client and a readable start time count. A client without a good backup has
+    NULL for the first two and all its failures in the third. Failures are first counted per client and
+    start time, so a client with very many jobs is combined map-side and never gathered row by row.
+    """
+    start = job_time("Start Time")
+    good = F.col("Status").isin("Completed", "Completed with Exceptions")
+    jobs = rows.where((q("Job Type") == "Backup") & F.col("Client").isNotNull() & start.isNotNull())
+    times = jobs.groupBy("Client", start.alias("start")).agg(
+        F.coalesce(F.bool_or(good), F.lit(False)).alias("good"), F.count_if(F.col("Status").isin("Failed", "Missed")).alias("failed"))
+    last = times.groupBy("Client").agg(F.max(F.when(F.col("good"), F.col("start"))).alias("last_good"))
+    since = F.col("last_good").isNull() | (F.col("start") > F.col("last_good"))
+    age = (F.lit(as_of).cast("timestamp_ntz") - F.col("last_good")).cast("interval second").cast("decimal(20,6)").cast("double")
+    return (times.join(last, "Client").groupBy("Client", "last_good")
+                 .agg(F.coalesce(F.sum(F.when(since, F.col("failed"))), F.lit(0)).alias("failed_since"))
+                 .select("Client", "last_good", (age / 3600).alias("hours_since"), "failed_since"))
+
+
 def backup_clients(client_rows: DataFrame) -> DataFrame:
     """Dedup-appliance client rows with repeated headers removed and the short client name added."""
     from rackhouse.operators.reshape import drop_repeated_headers
@@ -161,9 +192,8 @@ def client_job_summary(clients: DataFrame, jobs: DataFrame) -> DataFrame:
 
 # ---- jobs over landed tables -------------------------------------------------------------
 
-def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return src.report_rows(read_table(spark, base_dir, "backup_reports"),
-                           read_table(spark, base_dir, "backup_report_lines"))
+def _landed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "backup_reports"), read_table(spark, base_dir, "backup_report_lines")
 
 
 def _servers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,27 +209,27 @@ def xml_report_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_servers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_servers(_rows(spark, base_dir))
+    return distinct_servers(*_landed(spark, base_dir))
 
 
 def retry_worklist_job(spark: SparkSession, base_dir: str) -> DataFrame:
     links = src.xml_report_links(read_table(spark, base_dir, "backup_replies"))
-    return retry_worklist(_servers(spark, base_dir), _rows(spark, base_dir), links)
+    return retry_worklist(missing_first(_servers(spark, base_dir), *_landed(spark, base_dir)), links)
 
 
 def merge_retries_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    merged = merge_retries(_servers(spark, base_dir), _rows(spark, base_dir))
+    merged = merge_retries(_servers(spark, base_dir), *_landed(spark, base_dir))
     return merged.select("report_id", "attempt", "Server", "Client", "Status")
 
 
 def backup_jobs_job(spark: SparkSession, base_dir: str, fleet: str | None = None,
                     as_of: dt.datetime = RUN_START) -> DataFrame:
-    jobs = backup_jobs(_servers(spark, base_dir), _rows(spark, base_dir), as_of)
+    jobs = backup_jobs(_servers(spark, base_dir), *_landed(spark, base_dir), as_of)
     return jobs if fleet is None else jobs.where(F.col("fleet") == fleet)
 
 
 def missing_backup_servers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return missing_servers(_servers(spark, base_dir), _rows(spark, base_dir))
+    return missing_servers(_servers(spark, base_dir), *_landed(spark, base_dir))
 
 
 def backup_failures_by_server_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,7 +237,7 @@ def backup_failures_by_server_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def backup_volume_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return volume_by_day(merge_retries(_servers(spark, base_dir), _rows(spark, base_dir)))
+    return volume_by_day(merge_retries(_servers(spark, base_dir), *_landed(spark, base_dir)))
 
 
 def approx_distinct_clients_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,6 +252,10 @@ def top_clients_by_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_clients(backup_jobs_job(spark, base_dir))
 
 
+def client_recovery_points_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = RUN_START) -> DataFrame:
+    return client_recovery_points(merge_retries(_servers(spark, base_dir), *_landed(spark, base_dir)), as_of)
+
+
 def client_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Appliance client report lines parsed by their own (`;`-separated) headers."""
     from rackhouse.sources.delimited import delimited_records

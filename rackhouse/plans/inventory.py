@@ -23,16 +23,16 @@ def attribute_bags(replies: DataFrame, wanted_stats: dict[str, list[str]] | None
                                     monitor.latest_metrics(replies, wanted))
 
 
-def pivot_kind(bags: DataFrame, kind: str, layout: list[tuple[str, str]]) -> DataFrame:
+def wide_rows(replies: DataFrame, kind: str, layout: list[tuple[str, str]], stats: list[str]) -> DataFrame:
     """One row per listed resource of `kind`, one column per attribute of `layout`, renamed."""
-    wide = attribute_pivot(bags.where(F.col("resource_kind") == kind), ["resource_id"], [a for a, _ in layout])
+    wide = monitor.attribute_columns(replies, kind, [a for a, _ in layout], stats)
     return wide.select("resource_id", *[q(a).alias(c) for a, c in layout])
 
 
-def vm_rows(bags: DataFrame, layout: list[tuple[str, str]] = settings.VM_LAYOUT,
+def vm_rows(replies: DataFrame, layout: list[tuple[str, str]] = settings.VM_LAYOUT,
             legacy_remaining: bool = False) -> DataFrame:
     """VM inventory with the resource id kept in front (unit conversions as published)."""
-    vm = pivot_kind(bags, "VirtualMachine", layout)
+    vm = wide_rows(replies, "VirtualMachine", layout, settings.VM_STATS)
     tags = format_tags(q("Vsphere"))
     return vm.select(
         "resource_id", "VM Name", "Power State", "VCenter Folder", "App ID", "VM Hardware Version",
@@ -50,9 +50,9 @@ def vm_rows(bags: DataFrame, layout: list[tuple[str, str]] = settings.VM_LAYOUT,
     )
 
 
-def host_rows(bags: DataFrame, layout: list[tuple[str, str]] = settings.HOST_LAYOUT) -> DataFrame:
+def host_rows(replies: DataFrame, layout: list[tuple[str, str]] = settings.HOST_LAYOUT) -> DataFrame:
     """Host inventory with the resource id kept in front (unit conversions as published)."""
-    h = pivot_kind(bags, "HostSystem", layout)
+    h = wide_rows(replies, "HostSystem", layout, settings.HOST_STATS)
     return h.select(
         "resource_id", "Name", "Cert END", "vCenter", "Datacenter", "Cluster",
         last_list_item(q("Mgm IP")).alias("Mgm IP"),
@@ -75,12 +75,12 @@ def host_rows(bags: DataFrame, layout: list[tuple[str, str]] = settings.HOST_LAY
 
 def vm_inventory(replies: DataFrame) -> DataFrame:
     """The published VM table: 24 columns, one row per listed VM."""
-    return vm_rows(attribute_bags(replies)).drop("resource_id")
+    return vm_rows(replies).drop("resource_id")
 
 
 def host_inventory(replies: DataFrame) -> DataFrame:
     """The published host table: 25 columns, one row per listed host."""
-    return host_rows(attribute_bags(replies)).drop("resource_id")
+    return host_rows(replies).drop("resource_id")
 
 
 def host_name_parts(hosts: DataFrame) -> DataFrame:
@@ -171,7 +171,8 @@ def host_name_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vm_tag_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vm_tag_lists(attribute_bags(_replies(spark, base_dir)))
+    machines = _replies(spark, base_dir).where(F.col("resource_kind") == "VirtualMachine")
+    return vm_tag_lists(attribute_bags(machines))
 
 
 def host_cert_expiry_job(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2026, 11, 30)) -> DataFrame:
@@ -179,13 +180,13 @@ def host_cert_expiry_job(spark: SparkSession, base_dir: str, as_of: dt.date = dt
 
 
 def host_vm_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    bags = attribute_bags(_replies(spark, base_dir))
-    return host_vm_rollup(vm_rows(bags), host_rows(bags))
+    replies = _replies(spark, base_dir)
+    return host_vm_rollup(vm_rows(replies), host_rows(replies))
 
 
 def cluster_capacity_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    bags = attribute_bags(_replies(spark, base_dir))
-    return cluster_capacity(vm_rows(bags), host_rows(bags))
+    replies = _replies(spark, base_dir)
+    return cluster_capacity(vm_rows(replies), host_rows(replies))
 
 
 # Reference statement (DuckDB dialect) over the landed tables, used by the tests.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackhouse.plans import assets, backup, inventory, storage
 from rackhouse.session import checkpoint_dir
-from rackhouse.sinks.publish import new_run_id, read_published, replace_table
+from rackhouse.sinks.publish import new_run_id, read_published, replace_table, sql_over_tables
 from rackhouse.sources.landing import read_table
 
 
@@ -25,7 +25,7 @@ def default_warehouse(spark: SparkSession) -> str:
 
 def storage_analysis_load(spark: SparkSession, sheet: DataFrame, warehouse: str | None = None) -> DataFrame:
     """Publish a hand-kept sheet unchanged, with case-duplicate names reduced and NaN as NULL."""
-    path = f"{warehouse or default_warehouse(spark)}/storage_analysis"
+    path = f"{warehouse or default_warehouse(spark)}/storage_analysis_load"
     return replace_table(storage.sheet_table(sheet), path)
 
 
@@ -102,10 +102,12 @@ SELECT 'database', DB_Type, count(*) FROM database_assets GROUP BY DB_Type
 
 def sql_over_tables_job(spark: SparkSession, base_dir: str, statement: str = INVENTORY_SUMMARY_SQL,
                         args: dict | None = None) -> DataFrame:
-    from rackhouse.sinks.publish import sql_over_tables
-    tables = {"vm_inventory": inventory.vm_inventory_job(spark, base_dir),
-              "database_assets": assets.database_assets_job(spark, base_dir)}
-    return sql_over_tables(spark, tables, statement, args or {"min_cpu": 0})
+    """Publish the VM and database tables and run the statement over what was published."""
+    root = default_warehouse(spark)
+    jobs = {"vm_inventory": inventory.vm_inventory_job, "database_assets": assets.database_assets_job}
+    for name, job in jobs.items():
+        replace_table(job(spark, base_dir), f"{root}/{name}")
+    return sql_over_tables(spark, {name: f"{root}/{name}" for name in jobs}, statement, args or {"min_cpu": 0})
 
 
 def job_status_hourly_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,9 +62,12 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data/run={latest}")
 
 
-def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], statement: str,
-                    args: dict | None = None) -> DataFrame:
-    """Run a parameterised statement (`:name` markers) over tables registered under the given names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(statement, args=args or {})
+def sql_over_tables(spark: SparkSession, tables: dict[str, str], statement: str, args: dict | None = None) -> DataFrame:
+    """Run a parameterised statement (`:name` markers) over published tables, given as name and path.
+
+    The names are views of a session made for the statement, so the caller's own views stay as they are.
+    """
+    session = spark.newSession()
+    for name, path in tables.items():
+        read_published(session, path).createOrReplaceTempView(name)
+    return session.sql(statement, args=args or {})

@@ -47,10 +47,9 @@ def report_rows(reports: DataFrame, lines: DataFrame, columns: list[str] = setti
     """Job rows of every successfully downloaded report, aligned by header name.
 
     Each row carries its report's `report_id`, `fleet`, `queried_server` and `attempt`. Cells stay
-    text; empty cells are NULL. Lines of reports that did not download are never parsed.
+    text; empty cells are NULL. Lines of reports that did not download give no rows.
     """
     ok = (reports.where(F.col("status") == ok_status)
                  .select("report_id", "fleet", F.col("server").alias("queried_server"), "attempt"))
-    wanted = lines.join(ok.select("report_id"), "report_id", "left_semi")
-    rows = delimited_records(wanted, ["report_id"], columns)
-    return rows.join(ok, "report_id").select("report_id", "fleet", "queried_server", "attempt", "line_no", *columns)
+    rows = delimited_records(lines, ["report_id"], columns, files=ok)
+    return rows.select("report_id", "fleet", "queried_server", "attempt", "line_no", *columns)

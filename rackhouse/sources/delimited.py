@@ -2,9 +2,9 @@
 
 Files of one feed disagree on column order and set, so a line is read against the header of its
 own file: both are parsed by Spark's CSV parser (RFC-4180 quoting, `""` inside quotes), then each
-wanted name picks the value at that name's position in the file's header. No file is read whole
-into one task: the join that attaches headers is keyed by file and adaptive execution broadcasts
-the header side only when its measured size allows.
+wanted name picks the value at that name's position in the file's header. Lines meet their header in
+one join keyed by file: adaptive execution broadcasts the header side only when its measured size
+allows, and otherwise splits the lines of a very large file over several tasks.
 """
 
 from __future__ import annotations
@@ -50,14 +50,16 @@ def header_names(lines: DataFrame, file_cols: list[str], *, sep: str = ",", line
 
 def delimited_records(lines: DataFrame, file_cols: list[str], columns: list[str] | None = None, *,
                       sep: str = ",", line_no: str = "line_no", header_line: int = 0,
-                      null_tokens: tuple[str, ...] = ("",), keep: list[str] | None = None) -> DataFrame:
+                      null_tokens: tuple[str, ...] = ("",), keep: list[str] | None = None,
+                      files: DataFrame | None = None) -> DataFrame:
     """Parse data lines into one string column per header name.
 
     `file_cols` identify a file; its line `header_line` is its header and later non-blank lines are
     data. `columns` are the names to return (default: every name any header carries, in order of
     first appearance); a name absent from a file's header is NULL for its lines. Cells equal to one
     of `null_tokens` become NULL. `keep` lists extra input columns to carry along (`line_no` is
-    always kept).
+    always kept). `files` limits the result to the files it lists by `file_cols` and adds its other
+    columns to their rows; it joins the headers, so that lines still take part in one join only.
     """
     n = max_fields(lines, sep=sep, line_no=line_no, header_line=header_line)
     if columns is None:
@@ -66,9 +68,16 @@ def delimited_records(lines: DataFrame, file_cols: list[str], columns: list[str]
     keep = [c for c in (keep or []) if c not in file_cols and c != line_no]
     headers = (lines.where(F.col(line_no) == header_line)
                     .select(*file_cols, parse_fields(F.col("line"), n, sep).alias("_hdr")))
+    about = []
+    if files is not None:
+        about = [c for c in files.columns if c not in file_cols]
+        headers = headers.join(files, file_cols)
     data = (lines.where((F.col(line_no) > header_line) & (F.trim(F.col("line")) != ""))
                  .select(*file_cols, line_no, *keep, parse_fields(F.col("line"), n, sep).alias("_vals")))
-    joined = data.join(headers, file_cols, "inner")
+    # A struct as key makes Spark shuffle both sides here even if the headers were joined before; only
+    # then can adaptive execution split the lines of one file.
+    file = F.struct(*file_cols)
+    joined = data.withColumn("_file", file).join(headers.withColumn("_file", file).drop(*file_cols), "_file")
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
@@ -77,4 +86,4 @@ def delimited_records(lines: DataFrame, file_cols: list[str], columns: list[str]
             value = F.when(~value.isin(*null_tokens), value)
         return value.alias(name)
 
-    return joined.select(*file_cols, line_no, *keep, *[cell(c) for c in columns])
+    return joined.select(*file_cols, line_no, *keep, *about, *[cell(c) for c in columns])

@@ -33,8 +33,11 @@ def latest_per_target(df: DataFrame, target: list[str], order: list[str]) -> Dat
 
 def usable_replies(df: DataFrame, *, ok_status: int | Column = 200, body_col: str = "body",
                    parsed_col: str = "v") -> DataFrame:
-    """Replies with the success status whose body is well-formed JSON; adds the parsed VARIANT."""
+    """Replies with the success status whose body is well-formed JSON; adds the parsed VARIANT.
+
+    Exploding the one parsed value drops unusable bodies without a filter, which the optimizer would
+    push below the projection and so parse every body twice.
+    """
     status_ok = F.col("status") == (ok_status if isinstance(ok_status, Column) else F.lit(ok_status))
-    return (df.where(status_ok)
-              .withColumn(parsed_col, json_body(body_col))
-              .where(F.col(parsed_col).isNotNull()))
+    parsed = F.filter(F.array(json_body(body_col)), lambda v: v.isNotNull())
+    return df.where(status_ok).select("*", F.explode(parsed).alias(parsed_col))

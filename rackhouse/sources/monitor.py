@@ -55,21 +55,26 @@ def _wanted_for(kind: Column, wanted: dict[str, list[str]]) -> Column:
     return expr
 
 
-def latest_metrics(replies: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
-    """The first reading of each wanted stat from the first `values` entry of the latest usable reply.
+def _text(item: Column, path: str) -> Column:
+    return F.try_variant_get(item, path, "string")
 
-    `wanted` maps a resource kind to its stat keys (exact, case-sensitive). `pos` numbers the kept
-    stats in list order. A reading that is not numeric is NULL. A resource whose `values` is empty,
-    or one of whose wanted stats has no data at all, contributes no rows.
+
+def _reading(stat: Column) -> Column:
+    """The first number of a stat's data; NULL when that is not a number."""
+    first = F.try_variant_get(stat, "$.data[0]", "variant")
+    return F.when(F.schema_of_variant(first).rlike(NUMERIC_TYPES), F.try_variant_get(stat, "$.data[0]", "double"))
+
+
+def metric_lists(replies: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
+    """(resource_kind, resource_id, stats): each resource's wanted stats in list order, as parsed.
+
+    A resource whose `values` is empty, or one of whose wanted stats has no data at all, has no row.
     """
     latest = latest_usable(replies, "stats")
     values = F.try_variant_get("v", "$.values", "array<variant>")
     stats = F.try_variant_get(F.get(values, 0), "$['stat-list'].stat", "array<variant>")
     names = _wanted_for(F.col("resource_kind"), wanted)
-    def key(s: Column) -> Column:
-        return F.try_variant_get(s, "$.statKey.key", "string")
-
-    kept = F.filter(stats, lambda s: F.array_contains(names, key(s)))
+    kept = F.filter(stats, lambda s: F.array_contains(names, _text(s, "$.statKey.key")))
 
     def no_data(s: Column) -> Column:
         data = F.try_variant_get(s, "$.data", "variant")
@@ -77,13 +82,45 @@ def latest_metrics(replies: DataFrame, wanted: dict[str, list[str]]) -> DataFram
         return data.isNull() | F.is_variant_null(data) | F.coalesce(F.size(arr) == 0, F.lit(False))
 
     ok = (F.size(values) > 0) & ~F.exists(kept, no_data)
-    rows = (latest.where(F.coalesce(ok, F.lit(False)))
-                  .select("resource_kind", "resource_id", F.posexplode(kept).alias("pos", "stat")))
-    reading = F.try_variant_get("stat", "$.data[0]", "variant")
-    numeric = F.schema_of_variant(reading).rlike(NUMERIC_TYPES)
+    return latest.where(F.coalesce(ok, F.lit(False))).select("resource_kind", "resource_id", kept.alias("stats"))
+
+
+def latest_metrics(replies: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
+    """The first reading of each wanted stat from the first `values` entry of the latest usable reply.
+
+    `wanted` maps a resource kind to its stat keys (exact, case-sensitive). `pos` numbers the kept
+    stats in list order. A reading that is not numeric is NULL.
+    """
+    rows = metric_lists(replies, wanted).select("resource_kind", "resource_id", F.posexplode("stats").alias("pos", "stat"))
     return rows.select("resource_kind", "resource_id", F.col("pos").cast("int").alias("pos"),
-                       key(F.col("stat")).alias("name"),
-                       F.when(numeric, F.try_variant_get("stat", "$.data[0]", "double")).alias("value"))
+                       _text(F.col("stat"), "$.statKey.key").alias("name"), _reading(F.col("stat")).alias("value"))
+
+
+def attribute_columns(replies: DataFrame, kind: str, attributes: list[str], stats: list[str]) -> DataFrame:
+    """One row per listed resource of `kind` with one text column per attribute.
+
+    Only replies of that kind are parsed, and each resource's wanted items are picked from its two
+    latest replies without spreading them over rows. Of items with one name the last counts, and a
+    stat counts before a property. A resource with none of the attributes keeps a row of NULLs.
+    """
+    own = replies.where(F.col("resource_kind") == kind)
+    names = F.array(*[F.lit(a) for a in attributes])
+    listed = F.filter(F.try_variant_get("v", "$.property", "array<variant>"),
+                      lambda p: F.array_contains(names, _text(p, "$.name")))
+    properties = latest_usable(own, "properties").select("resource_id", F.transform(
+        listed, lambda p: F.struct(_text(p, "$.name").alias("name"), _text(p, "$.value").alias("value"))).alias("properties"))
+    metrics = metric_lists(own, {kind: stats}).select("resource_id", F.transform("stats", lambda s: F.struct(
+        _text(s, "$.statKey.key").alias("name"), decimal_text(_reading(s)).alias("value"))).alias("metrics"))
+    none = F.array().cast("array<struct<name:string,value:string>>")
+    items = (resource_ids(own).select("resource_id").distinct()
+             .join(properties, "resource_id", "left").join(metrics, "resource_id", "left")
+             .select("resource_id", F.concat(F.coalesce("properties", none), F.coalesce("metrics", none)).alias("items")))
+
+    def last(attribute: str) -> Column:
+        same = F.filter("items", lambda i: i["name"] == attribute)
+        return F.try_element_at(same, F.lit(-1))["value"].alias(attribute)
+
+    return items.select("resource_id", *[last(a) for a in attributes])
 
 
 def decimal_text(x: Column) -> Column:

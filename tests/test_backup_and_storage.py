@@ -14,17 +14,29 @@ def _rows(spark, data):
 
 def test_merge_retries_counts_each_report_once(spark):
     servers = spark.createDataFrame([("s1", "image"), ("s2", "image"), ("s3", "image")], "server string, fleet string")
-    rows = _rows(spark, [
-        (1, "image", "s1", 1, 1, "s1", "c1", "Completed", "2026-11-29 10:00:00", "5", "10"),
-        (1, "image", "s1", 1, 2, "s1", "c1", "Completed", "2026-11-29 10:00:00", "5", "10"),
-        (2, "image", "s1", 2, 1, "s1", "c9", "Completed", "2026-11-29 11:00:00", "5", "10"),
-        (3, "image", "s2", 2, 1, "s2", "c2", "Failed", "2026-11-29 12:00:00", None, "20"),
-    ])
-    merged = backup.merge_retries(servers, rows)
-    assert sorted((r.report_id, r.line_no) for r in merged.collect()) == [(1, 1), (1, 2), (3, 1)]
-    assert [(r.fleet, r.server) for r in backup.missing_servers(servers, rows).collect()] == [("image", "s3")]
-    first_only = rows.where("attempt = 1")
-    assert backup.merge_retries(servers, first_only).count() == 2
+    reports = spark.createDataFrame([(1, "image", "s1", 1, 200), (2, "image", "s1", 2, 200), (3, "image", "s2", 2, 200), (4, "image", "s3", 2, 500)],
+                                    "report_id bigint, fleet string, server string, attempt int, status int")
+    lines = spark.createDataFrame([
+        (1, 0, "Server,Client"), (1, 1, "s1,c1"), (1, 2, "s1,c1"), (2, 0, "Server,Client"), (2, 1, "s1,c9"),
+        (3, 0, "Client,Server"), (3, 1, "c2,s2"), (4, 0, "Server,Client"), (4, 1, "s3,c3")], "report_id bigint, line_no int, line string")
+    merged = backup.merge_retries(servers, reports, lines)
+    assert sorted((r.report_id, r.line_no, r.Client) for r in merged.collect()) == [(1, 1, "c1"), (1, 2, "c1"), (3, 1, "c2")]
+    assert [(r.fleet, r.server) for r in backup.missing_servers(servers, reports, lines).collect()] == [("image", "s3")]
+    assert backup.merge_retries(servers, reports.where("attempt = 1"), lines).count() == 2
+
+
+def test_client_recovery_points(spark):
+    def job(client, status, start, kind="Backup"):
+        return client, status, start, kind
+
+    rows = spark.createDataFrame([
+        job("a", "Completed", "2026-11-29 02:00:00"), job("a", "Failed", "2026-11-29 02:00:00"), job("a", "Missed", "2026-11-29 03:00:00"),
+        job("a", "Missed", "2026-11-29 03:00:00"), job("a", "Completed", "2026-11-29 20:00:00", "Restore"), job("a", "Failed", "2026-11-28 03:00:00"),
+        job("b", "Failed", "2026-11-29 05:00:00"), job("b", None, "2026-11-29 06:00:00"), job("c", "Canceled", "2026-11-29 05:00:00"),
+        job("d", "Completed", "soon"), job(None, "Completed", "2026-11-29 05:00:00")], "Client string, Status string, `Start Time` string, `Job Type` string")
+    got = backup.client_recovery_points(rows)
+    assert dict(got.dtypes)["last_good"] == "timestamp_ntz"
+    assert sorted(map(tuple, got.collect())) == [("a", dt.datetime(2026, 11, 29, 2), 24.0, 2), ("b", None, None, 1), ("c", None, None, 0)]
 
 
 def test_top_clients_matches_brute_force(spark):

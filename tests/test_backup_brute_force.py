@@ -8,8 +8,10 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rackhouse.plans import backup
+from rackhouse.sources.backup import report_rows
 
 
 def _python_rows(base):
@@ -66,3 +68,27 @@ def test_missing_servers_and_failures_match_python(spark, data_root, folder):
     got = {(r.fleet, r.Server): (r.jobs, r.failed) for r in backup.backup_failures_by_server_job(spark, base).collect()}
     assert got == {k: (n, failed.get(k, 0)) for k, n in counts.items()}
     assert backup.merge_retries_job(spark, base).count() == len(merged)
+
+
+def test_lines_of_a_very_large_report_are_split(spark, scratch):
+    """One report holds most lines; adaptive execution must be able to split it over several tasks."""
+    text = F.when(F.col("id") % 2000 == 0, "Server,Client").otherwise(F.concat(F.lit("s,"), F.sha2(F.col("id").cast("string"), 256)))
+    big = spark.range(0, 40000, 1, 16).select(F.when(F.col("id") < 36000, 0).otherwise(F.floor(F.col("id") / 2000)).alias("report_id"),
+                                             F.when(F.col("id") == 0, 0).otherwise(F.col("id") % 2000).cast("int").alias("at"), "id", text.alias("line"))
+    lines = big.where("at > 0 or id = 0 or id >= 36000").select("report_id", F.col("at").alias("line_no"), "line")
+    lines.write.parquet(f"{scratch}/lines")
+    reports = spark.range(20).select(F.col("id").alias("report_id"), F.lit("image").alias("fleet"), F.lit("s").alias("server"),
+                                     F.lit(1).alias("attempt"), F.lit(200).alias("status"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+                "spark.sql.files.maxPartitionBytes": "200k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = report_rows(reports, spark.read.parquet(f"{scratch}/lines"), ["Server", "Client"])
+        assert len(rows.collect()) == lines.where("line_no > 0").count()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

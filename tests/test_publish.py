@@ -21,7 +21,10 @@ def test_failed_write_keeps_previous_table(spark, scratch):
     assert [r.v for r in read_published(spark, f"{scratch}/t").collect()] == [1]
 
 
-def test_sql_over_tables_with_parameters(spark):
-    df = spark.createDataFrame([(1,), (5,), (9,)], "v int")
-    out = sql_over_tables(spark, {"t": df}, "SELECT count(*) AS n FROM t WHERE v >= :lo", {"lo": 5})
+def test_sql_over_published_tables_leaves_other_views_alone(spark, scratch):
+    replace_table(spark.createDataFrame([(1,), (5,), (9,)], "v int"), f"{scratch}/t")
+    spark.range(7).createOrReplaceTempView("t")
+    out = sql_over_tables(spark, {"t": f"{scratch}/t"}, "SELECT count(*) AS n FROM t WHERE v >= :lo", {"lo": 5})
     assert out.first().n == 2
+    assert spark.table("t").count() == 7
+    spark.catalog.dropTempView("t")
