@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rackhouse.llm.components import connected_components
 from rackhouse.llm.near_duplicates import near_duplicate_groups, signatures
 from rackhouse.llm.nearest_neighbours import nearest
 from rackhouse.llm.revisits import resolve_revisits
 from rackhouse.llm.vector_duplicates import duplicate_vectors
+from rackhouse.operators.components import connected_components
 
 
 def test_components_of_chains_and_stars(spark):
@@ -43,6 +43,27 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_match_all_pairs_in_drifting_families(spark):
+    """Each text changes a little from the one before, so first and last differ; half share a long passage."""
+    draw = np.random.default_rng(8)
+    common, texts = [f"c{i}" for i in range(150)], []
+    for family in range(25):
+        words = [f"f{family}w{i}" for i in range(150)]
+        for _ in range(12):
+            for at in draw.integers(0, 150, 3):
+                words[at] = f"n{draw.integers(10**9)}"
+            texts.append((common if family % 2 else []) + words)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(docs).collect()} == dict(enumerate(group))
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Random vectors, copies, close copies, and vectors that cannot be compared."""
