@@ -31,8 +31,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key runs to its END line. Without one it ends with its base64 lines, which may be indented, quoted or
+# joined by written-out line breaks; a last, shorter line counts if nothing else stands on it.
+KEY_LINES = (r"""(?:(?:[ \t\r\n"'>#*,+]|\\+[nrt])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/]{24,}+={0,2}+))*+"""
+             r"""(?:(?:\r?\n|\\+n)[ \t"'>#*]*+[A-Za-z0-9+/]++={0,2}+(?![^\r\n\\"']))?+""")
 EXTRA_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        rf"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----|{KEY_LINES})"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

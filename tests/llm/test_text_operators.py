@@ -54,6 +54,24 @@ def test_secrets_match_a_plain_search(docs):
         assert row["clean"] == kept + text[at:]
 
 
+def test_redaction_removes_whole_private_keys(spark):
+    # The keys are made up for this test.
+    lines = ["MIIEowIBAAKCAQEA" + "aB3+/xYz" * 6] * 300 + ["Qk9a/w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    body = "\n".join(lines)
+    texts = {f"a\n{begin}\n{body}\n{end}\nb": "a\n[SECRET]\nb",
+             f"a\n{begin}\n{header}{body}\n{end}\nb": "a\n[SECRET]\nb",
+             f"a\n{begin}\n{header}{body}\n\nThe text goes on.": "a\n[SECRET]\n\nThe text goes on.",
+             f"a {begin}\n{body[:1000]}": "a [SECRET]",
+             '{"key": "' + begin + "\\n" + "\\n".join(lines) + '\\n"}': '{"key": "[SECRET]\\n"}',
+             f"{begin}\n{body}\n{begin}\n{body}\n{end}": "[SECRET]\n[SECRET]",
+             f"A file with {begin} holds a key.": "A file with [SECRET] holds a key."}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = secret_scan.find_secrets(docs).select("doc_id", secret_scan.redacted(F.col("text"), F.col("found")).alias("clean"))
+    assert [r["clean"] for r in got.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_trigram_queries_never_miss_a_match():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert {frozenset(c) for c in secret_scan.trigram_query("AKIA[A-Z0-9]+")} == {frozenset({"aki", "kia"})}
