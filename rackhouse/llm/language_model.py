@@ -1,25 +1,29 @@
 """Language-model scoring from a log-frequency Bloom filter of quantised word-pair counts.
 
-Word and word-pair counts are Spark aggregates over all training texts. Pairs that make up at least one
-in PAIR_SHARE of the corpus go into a Bloom filter, entered once for each power of two that their count
-reaches, so repeated membership probes recover the quantised count. Shares of a corpus bound the sizes:
-no more than PAIR_SHARE pairs can reach that share, and no more than WORD_SHARE words can reach theirs,
-however large the corpus is. Both structures can therefore be broadcast. Counts of all other words are
-joined to the texts that need them.
+Word and word-pair counts are Spark aggregates over all training texts. Every pair goes into a Bloom
+filter, entered once for each power of two that its count reaches, so repeated membership probes recover
+the quantised count. The filter has as many segments as the distinct pairs need. Up to HELD segments are
+broadcast at a time, and texts are read once for each such part, so memory stays bounded however large the
+corpus is. Counts of frequent words are broadcast too; those of all other words are joined to the texts
+that need them.
 
 Probabilities back off: a pair in the filter has its discounted relative frequency, any other word the
-add-one word probability times what its predecessor's stored pairs leave over.
+add-one word probability times what its predecessor's pairs leave over. What these pairs take from the
+word probabilities is summed with the least possible count for words that are not broadcast.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +32,10 @@ from rackhouse.llm.mixing import mix
 from rackhouse.session import checkpoint_dir
 
 WORD_SHARE = 1 << 19   # words with a larger share of the corpus than 1 in this are broadcast
-PAIR_SHARE = 1 << 23   # word pairs with a larger share than 1 in this enter the filter
-SEGMENTS = 128         # the filter is built in parts, each by one task
+SEGMENTS = 128         # the filter has at least so many segments, each built by one task
 SEGMENT_BITS = 1 << 20
+SEGMENT_PAIRS = 40_000 # distinct pairs for which another segment is added
+HELD = 1024            # segments broadcast together: 128 MB
 PROBES = 8
 DISCOUNT = 0.75
 END = b" "             # closes every text; no word holds a space
@@ -38,6 +43,13 @@ BLOCK = 300_000        # tokens handled together in a task
 FLUSH = 300_000        # distinct words counted before they are sent on
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The rows written to the checkpoint folder, compressed, and read again."""
+    path = f"{checkpoint_dir(frame.sparkSession)}/word-pairs-{uuid.uuid4()}"
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def words_of(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case, then the end mark."""
     return [*(text or b"").lower().split(), END]
@@ -71,15 +83,33 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def quantised(counts: np.ndarray, least: float) -> np.ndarray:
-    """1 for counts from `least`, 2 from twice as many, 3 from four times as many, and so on."""
-    return 1 + np.floor(np.log2(np.maximum(counts / least, 1))).astype(np.int64)
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words, equal to those of Spark's xxhash64."""
+    return np.fromiter((xxhash.xxh64_intdigest(word, 42) for word in words), np.uint64, len(words))
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """36 bits of the first word's hash, then 28 of the second's."""
+    return (first >> np.uint64(28) << np.uint64(28) | second >> np.uint64(36)).view(np.int64)
+
 
+def looked_up(tokens: list[bytes], index: dict[bytes, int], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token its place among the frequent words (-1 for others), that of the token before, and the pair's key."""
+    ids = np.fromiter(map(index.get, tokens, repeat(-1)), np.int64, len(tokens))
+    own, rare = keys[ids], np.flatnonzero(ids < 0)
+    own[rare] = word_keys([tokens[i] for i in rare.tolist()])
+    return ids, np.roll(ids, 1), pair_keys(np.roll(own, 1), own)  # the last token is an end mark, as before any text
 
-def restored(levels: np.ndarray, least: float) -> np.ndarray:
+
+def quantised(counts: np.ndarray) -> np.ndarray:
+    """1 for a count of 1, 2 from 2, 3 from 4, and so on."""
+    return 1 + np.floor(np.log2(counts)).astype(np.int64)
+
+
+def restored(levels: np.ndarray) -> np.ndarray:
     """The count that stands for each level: the geometric middle of its whole numbers."""
-    low = np.ceil(least * 2.0 ** (levels - 1))
-    return np.sqrt(low * np.maximum(np.ceil(least * 2.0 ** levels) - 1, low))
+    low = 2.0 ** (levels - 1)
+    return np.sqrt(low * np.maximum(2 * low - 1, low))
 
 
 def bit_places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -89,13 +119,17 @@ def bit_places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
         yield ((one + np.uint64(i) * two) >> np.uint64(44)).astype(np.int64)
 
 
-def segment_of(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys, 1000) % np.uint64(SEGMENTS)).astype(np.int64)
+def segment_of(keys: np.ndarray, segments: int = SEGMENTS) -> np.ndarray:
+    return (mix(keys, 1000) % np.uint64(segments)).astype(np.int64)
 
 
-def filter_levels(bits: np.ndarray, keys: np.ndarray, most: int) -> np.ndarray:
-    """Level of each key by membership probes: the last level up to which all bits are set."""
-    levels, alive, base = np.zeros(len(keys), np.int64), np.arange(len(keys)), segment_of(keys) * SEGMENT_BITS
+def filter_levels(bits: np.ndarray, keys: np.ndarray, most: int, segment: np.ndarray | None = None) -> np.ndarray:
+    """Level of each key by membership probes: the last level up to which all bits are set.
+
+    `segment` tells where in `bits` each key's segment is; without it, `bits` holds all SEGMENTS.
+    """
+    segment = segment_of(keys) if segment is None else segment
+    levels, alive, base = np.zeros(len(keys), np.int64), np.arange(len(keys)), segment * SEGMENT_BITS
     for level in range(1, most + 1):
         one, two = mix(keys[alive], 2 * level), mix(keys[alive], 2 * level + 1) | np.uint64(1)
         for i in range(PROBES):
@@ -110,12 +144,14 @@ def filter_levels(bits: np.ndarray, keys: np.ndarray, most: int) -> np.ndarray:
 
 @dataclass
 class WordPairModel:
-    """Corpus counts for scoring. `tables` is broadcast; `words` holds every word's count in Spark."""
+    """Corpus counts for scoring. `tables` is broadcast; `words` and the filter's `built` segments stay in Spark."""
 
     words: DataFrame
     tokens: int
     distinct: int
     tables: Broadcast
+    built: DataFrame
+    segments: int
 
     @property
     def unit(self) -> int:
@@ -128,17 +164,19 @@ def learn(texts: DataFrame) -> WordPairModel:
     spark = texts.sparkSession
     checkpoint_dir(spark)
     texts = texts.select(F.col(texts.columns[0]).cast("binary"))
-    words = count_words(texts).checkpoint()
+    words = stored(count_words(texts))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, unit = total["tokens"], total["tokens"] + total["distinct"] + 1
-    frequent = words.where(F.col("n") >= max(1.0, tokens / WORD_SHARE)).orderBy("word").toArrow()  # at most WORD_SHARE rows
-    index = {word: i for i, word in enumerate(frequent.column("word").to_pylist())}
-    counts = frequent.column("n").to_numpy().astype(np.float64)
-    least = max(1.0, tokens / PAIR_SHARE)
-    known = spark.sparkContext.broadcast((index, counts))
+    is_frequent = (F.col("n") >= tokens / WORD_SHARE) | (F.col("word") == F.lit(END))  # at most WORD_SHARE words and the end mark
+    frequent = words.where(is_frequent).orderBy("word").toArrow()
+    found = frequent.column("word").to_pylist()
+    index = {word: i for i, word in enumerate(found)}
+    # One more entry, which place -1 reads, stands for all other words.
+    keys, counts = np.append(word_keys(found), np.uint64(0)), np.append(frequent.column("n").to_numpy(), 1).astype(np.float64)
+    known = spark.sparkContext.broadcast((index, keys, counts))
 
     def count_pairs(batches):
-        index, _ = known.value
+        index, keys, _ = known.value
         gathered, size = [], 0
 
         def table():
@@ -146,41 +184,52 @@ def learn(texts: DataFrame) -> WordPairModel:
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
         for *_, tokens, _ in blocks(batches):
-            ids = np.fromiter(map(index.get, tokens, repeat(-1)), np.int64, len(tokens))
-            before = np.concatenate([[index[END]], ids[:-1]])
-            gathered.append((before << 20 | ids)[(before >= 0) & (ids >= 0)])
-            size += len(gathered[-1])
+            gathered.append(looked_up(tokens, index, keys)[2])
+            size += len(tokens)
             if size > 4_000_000:
                 yield table()
                 gathered, size = [], 0
         if gathered:
             yield table()
 
-    pairs = (texts.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).checkpoint())
+    pairs = stored(texts.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")))
+
+    def followers(batches):
+        """Per first word the number of different words after it, and the sum of their word probabilities."""
+        _, keys, counts = known.value
+        seconds = keys[:-1] >> np.uint64(36)
+        order = np.argsort(seconds)
+        seconds, plain = np.append(seconds[order], np.uint64(1 << 28)), (np.append(counts[:-1][order], 1) + 1) / unit
+        gathered, size = [], 0
+
+        def table():
+            pair = np.concatenate(gathered).view(np.uint64)
+            second = pair & np.uint64((1 << 28) - 1)
+            at = np.searchsorted(seconds, second)
+            firsts, owner, n = np.unique(pair >> np.uint64(28), return_inverse=True, return_counts=True)
+            taken = np.bincount(owner, np.where(seconds[at] == second, plain[at], 2 / unit))
+            return pa.RecordBatch.from_arrays([pa.array(firsts.view(np.int64)), pa.array(n), pa.array(taken)], names=["first", "after", "plain"])
 
-    def left_over(batches):
-        """What stored pairs take from their first word: of its own following words, and of all words."""
-        _, counts = known.value
         for batch in batches:
-            pair, n = (batch.column(i).to_numpy() for i in (0, 1))
-            first, second = pair >> 20, pair & (1 << 20) - 1
-            firsts, owner = np.unique(first, return_inverse=True)
-            taken = (restored(quantised(n, least), least) - DISCOUNT) / counts[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(firsts), pa.array(np.bincount(owner, taken)), pa.array(np.bincount(owner, (counts[second] + 1) / unit))],
-                names=["first", "taken", "plain"])
-
-    sums = (pairs.mapInArrow(left_over, "first bigint, taken double, plain double").groupBy("first")
-            .agg(F.sum("taken").alias("taken"), F.sum("plain").alias("plain")).toArrow())
-    back_off = np.zeros(len(counts))
-    if sums.num_rows:
-        taken, plain = (sums.column(c).to_numpy() for c in ("taken", "plain"))
-        back_off[sums.column("first").to_numpy()] = np.log10(np.maximum(1 - taken, 0.01) / np.maximum(1 - plain, 0.01))
+            gathered.append(batch.column(0).to_numpy())
+            size += batch.num_rows
+            if size > 4_000_000:
+                yield table()
+                gathered, size = [], 0
+        if size:
+            yield table()
+
+    sums = (pairs.select("pair").mapInArrow(followers, "first bigint, after bigint, plain double").groupBy("first")
+            .agg(F.sum("after").alias("after"), F.sum("plain").alias("plain")))
+    left = F.least(F.lit(1.0), DISCOUNT * F.col("after") / F.col("n")) / F.greatest(F.lit(0.01), 1 - F.col("plain"))
+    words = stored(words.withColumn("first", F.shiftrightunsigned(F.xxhash64("word"), 28)).join(sums, "first", "left")
+                   .select("word", "n", F.coalesce(F.log10(left), F.lit(0.0)).alias("back_off")))
+    back_off = np.append(words.where(is_frequent).orderBy("word").select("back_off").toArrow().column(0).to_numpy(), 0.0)
+    segments = max(SEGMENTS, -(-pairs.count() // SEGMENT_PAIRS))
 
     def build(key, group):
         bits, keys = np.zeros(SEGMENT_BITS, bool), group.column("pair").to_numpy()
-        levels = quantised(group.column("n").to_numpy(), least)
+        levels = quantised(group.column("n").to_numpy())
         for level in range(1, int(levels.max()) + 1):
             for places in bit_places(keys[levels >= level], level):
                 bits[places] = True
@@ -189,60 +238,86 @@ def learn(texts: DataFrame) -> WordPairModel:
 
     def add_segment(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment_of(batch.column(0).to_numpy()))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment_of(batch.column(0).to_numpy(), segments))],
                                              names=["pair", "n", "segment"])
 
-    bits, most = np.zeros(SEGMENTS * SEGMENT_BITS // 8, np.uint8), 0
-    built = pairs.mapInArrow(add_segment, "pair bigint, n bigint, segment bigint").groupBy("segment")
-    for row in built.applyInArrow(build, "segment bigint, bits binary, most bigint").toLocalIterator():
-        at = row["segment"] * SEGMENT_BITS // 8
-        bits[at:at + SEGMENT_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-        most = max(most, row["most"])
-    return WordPairModel(words, tokens, total["distinct"],
-                         spark.sparkContext.broadcast((index, counts, back_off, bits, most, least, unit)))
+    built = stored(pairs.mapInArrow(add_segment, "pair bigint, n bigint, segment bigint").groupBy("segment")
+                   .applyInArrow(build, "segment bigint, bits binary, most bigint"))
+    return WordPairModel(words, tokens, total["distinct"], spark.sparkContext.broadcast((index, keys, counts, back_off)), built, segments)
 
 
-def score_texts(docs: DataFrame, model: WordPairModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return id, n_tokens, n_known, base_score and score (log10 probabilities) for each row.
+def _score_part(rows: DataFrame, model: WordPairModel, low: int) -> DataFrame:
+    """Sums over those tokens of each row whose pair belongs to the HELD segments from `low` on.
 
-    A null text counts as empty: it still has its end mark. Rows with repeated or null ids are scored
-    each on their own; other columns are ignored.
+    `rare` lists the tokens whose words are not broadcast, with what to add for them as `own + 3 * lead`.
+    `own` is 1 for the word's probability and 2 for the same in base_score only; `lead` is 1 for the word's
+    back-off and 1 + level for a pair of that level which it leads. Both are 0 for pairs of other parts.
     """
-    checkpoint_dir(docs.sparkSession)
-    tables = model.tables
-    kind = docs.schema[id_col].dataType
+    high = min(low + HELD, model.segments)
+    bits, most = np.zeros((high - low) * SEGMENT_BITS // 8, np.uint8), 0
+    for row in model.built.where(F.col("segment").between(low, high - 1)).toLocalIterator():
+        at = (row["segment"] - low) * SEGMENT_BITS // 8
+        bits[at:at + SEGMENT_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+        most = max(most, row["most"])
+    tables, held_bits, segments, unit = model.tables, rows.sparkSession.sparkContext.broadcast(bits), model.segments, model.unit
+    id_type = rows.schema["id"].dataType.simpleString()
 
     def score(batches):
-        index, counts, back_off, bits, most, least, unit = tables.value
+        (index, keys, counts, back_off), bits = tables.value, held_bits.value
         for batch, first, stop, tokens, starts in blocks(batches, 2):
-            ids = np.fromiter(map(index.get, tokens, repeat(-1)), np.int64, len(tokens))
-            before = np.concatenate([[index.get(END, -1)], ids[:-1]])
-            known, led = ids >= 0, before >= 0
-            base = np.where(known, np.log10(((counts[ids] if len(counts) else 0) + 1) / unit), 0.0)
-            full = base + (np.where(led, back_off[before], 0.0) if len(counts) else 0)
-            both = np.flatnonzero(known & led)
-            levels = filter_levels(bits, (before[both] << 20 | ids[both]), most)
-            both, levels = both[levels > 0], levels[levels > 0]
-            full[both] = np.log10((restored(levels, least) - DISCOUNT) / (counts[before[both]] + 1))
-            rare = np.flatnonzero(~known)
+            ids, before, pairs = looked_up(tokens, index, keys)
+            segment = segment_of(pairs, segments)
+            here = (segment >= low) & (segment < high)
+            levels = np.zeros(len(tokens), np.int64)
+            levels[here] = filter_levels(bits, pairs[here], most, segment[here] - low)
+            known, led, held = ids >= 0, before >= 0, levels > 0
+            base = np.where(known & here, np.log10((counts[ids] + 1) / unit), 0.0)
+            full = np.where(here, base + back_off[before], 0.0)
+            lead = counts[before[held]]
+            full[held] = np.where(led[held], np.log10((np.minimum(restored(levels[held]), lead) - DISCOUNT) / lead), 0.0)
+            role = np.where(here, 1 + held, 0) + 3 * np.roll(np.where(here, 1 + levels, 0), -1)
+            rare = np.flatnonzero(~known & (role > 0))
             offsets = np.searchsorted(rare, np.append(starts, len(tokens))).astype(np.int32)
+            words = pa.array([tokens[i] for i in rare.tolist()], pa.binary())
             yield pa.RecordBatch.from_arrays([
                 *(batch.column(i).slice(first, stop - first) for i in (0, 1)),
-                pa.array(np.diff(np.append(starts, len(tokens)))),
-                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                *(pa.array(np.add.reduceat(a.astype(np.int64), starts)) for a in (here, known & here)),
                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(full, starts)),
-                pa.ListArray.from_arrays(offsets, pa.array([tokens[i] for i in rare.tolist()], pa.binary())),
-            ], names=["row", id_col, "n_tokens", "n_known", "base_score", "score", "rare"])
+                pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([words, pa.array(role[rare].astype(np.int32))], ["word", "role"])),
+            ], names=["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), id_col, F.col(text_col).cast("binary"))
-    scored = rows.mapInArrow(score, f"row bigint, `{id_col}` {kind.simpleString()}, n_tokens bigint, n_known bigint, "
-                                    "base_score double, score double, rare array<binary>").checkpoint()
+    scored = stored(rows.mapInArrow(score, f"row bigint, id {id_type}, n_tokens bigint, n_known bigint, base_score double, "
+                                           "score double, rare array<struct<word:binary,role:int>>"))
+    held_bits.unpersist()
+    return scored
+
+
+def score_texts(docs: DataFrame, model: WordPairModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return id, n_tokens, n_known, base_score and score (log10 probabilities) for each row.
+
+    A null text counts as empty: it still has its end mark. Rows with repeated or null ids are scored
+    each on their own; other columns are ignored.
+    """
+    checkpoint_dir(docs.sparkSession)
+    sums = ("n_tokens", "n_known", "base_score", "score")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary"))
+    if model.segments > HELD:
+        rows = stored(rows)  # every part must see the same row numbers
+    parts = [_score_part(rows, model, low) for low in range(0, model.segments, HELD)]
+    scored = reduce(DataFrame.union, parts)
     # Words outside the broadcast tables: each is rarer than its share, so no key of this join is hot.
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(model.words, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / model.unit)).alias("more"), F.count("n").alias("met")))
+    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(model.words, "word", "left")
+    if len(parts) > 1:
+        scored = scored.groupBy("row").agg(F.first("id").alias("id"), *(F.sum(c).alias(c) for c in sums))
+    own, lead, n = F.col("role") % 3, F.floor(F.col("role") / 3), F.coalesce("n", F.lit(1))
+    plain, low = F.log10((F.coalesce("n", F.lit(0)) + 1) / model.unit), F.pow(F.lit(2.0), lead - 2)
+    pair = F.log10((F.least(F.sqrt(low * F.greatest(2 * low - 1, low)), n) - DISCOUNT) / n)
+    led = F.when(lead == 1, F.coalesce("back_off", F.lit(0.0))).when(lead > 1, pair).otherwise(0.0)
+    rare = rare.groupBy("row").agg(F.sum(F.when(own > 0, plain)).alias("more_base_score"),
+                                   F.sum(F.when(own == 1, plain).otherwise(0.0) + led).alias("more_score"),
+                                   F.count(F.when(own > 0, F.col("n"))).alias("more_n_known"), F.lit(0).alias("more_n_tokens"))
     return scored.join(rare, "row", "left").select(
-        id_col, "n_tokens", (F.col("n_known") + F.coalesce("met", F.lit(0))).alias("n_known"),
-        *((F.col(c) + F.coalesce("more", F.lit(0.0))).alias(c) for c in ("base_score", "score")))
+        F.col("id").alias(id_col), *((F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums))
 
 
 def in_fold(id_col: Column, folds: int, fold: int) -> Column:

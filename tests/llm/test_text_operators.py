@@ -141,6 +141,22 @@ def test_word_probabilities_match_plain_counts(docs):
     assert language_model.score_texts(docs, language_model.learn(docs.where("false").select("text"))).count() == len(rows)
 
 
+def test_pairs_of_rare_words_count_in_every_part_of_the_filter(spark, monkeypatch):
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(60)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts + [" ".join(t.split()[::-1]) for t in texts])), "doc_id bigint, text string")
+    scores = []
+    for share, held in ((1 << 19, 1024), (4, 1024), (4, 50)):
+        monkeypatch.setattr(language_model, "WORD_SHARE", share)
+        monkeypatch.setattr(language_model, "HELD", held, raising=False)
+        model = language_model.learn(docs.where("doc_id < 100").select("text"))
+        rows = language_model.score_texts(docs, model).orderBy("doc_id").collect()
+        assert all(r["n_tokens"] == r["n_known"] == 61 for r in rows)
+        scores.append([r["score"] for r in rows])
+        assert all(seen > turned + 60 for seen, turned in zip(scores[-1][:100], scores[-1][100:]))
+    assert scores[1] == pytest.approx(scores[0], rel=0.01) and scores[2] == pytest.approx(scores[1])
+
+
 def test_pair_filter_recovers_levels():
     keys = np.arange(1, 20_001, dtype=np.int64) * 977
     levels = np.arange(20_000) % 5 + 1
