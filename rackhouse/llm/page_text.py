@@ -2,8 +2,9 @@
 
 Text blocks pass points for length and commas to their ancestors, discounted by how much of their text
 is links. The best container is kept together with siblings that score well or hold plain prose, and
-their blocks are joined in page order. Menus, adverts, forms, comments and other page furniture are
-taken out beforehand by element name, role and class.
+their blocks are joined in page order. Outside article and main elements, headings and sections with few
+links beside it are kept too. Menus, adverts, forms, comments and other page furniture are taken out
+beforehand by element name, role and class, unless they hold the page's title or most of its prose.
 """
 
 from __future__ import annotations
@@ -23,20 +24,26 @@ TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/<>]*+)((?
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in
        ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "object", "math")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("nav aside footer form button select dialog menu head label fieldset audio video canvas figure".split())
+FURNITURE = frozenset("nav aside footer form button select dialog menu head label fieldset audio video canvas".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu menubar toolbar form".split())
 FURNITURE_NAMES = frozenset("""
     ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu
     breadcrumb breadcrumbs sidebar aside footer masthead cookie cookies consent gdpr notice notification alert popup modal overlay
-    comment comments commentlist disqus reply replies respond discussion share sharing social related recommended newsletter
+    comment comments commentlist disqus reply replies respond share sharing social related recommended newsletter
     subscribe subscription signup login search pagination pager toolbar widget skip hidden""".split())
+# Words that may stand beside those in a class or id without changing what it names.
+NEUTRAL_NAMES = frozenset("""
+    site page main primary secondary global top bottom left right header box bar block container wrapper wrap inner outer area
+    section content list item items group panel unit slot link links button buttons form notice message policy post posts article
+    articles stories media text js id""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset("""
-    address article blockquote body center dd details div dl dt figcaption h1 h2 h3 h4 h5 h6 header hr html li main ol p pre
+    address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()) | FURNITURE
 # An open element of the value ends when one of the key starts.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot".split())
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'<>]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s"'>]++))?""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -49,6 +56,13 @@ class Element:
     pieces: list = field(default_factory=list)  # text, and child elements
     text_size: int = 0
     link_size: int = 0
+    titled: bool = False  # taken back from the furniture, as it holds the page's title
+
+
+def names_furniture(token: str) -> bool:
+    """Whether a class or id as a whole names page furniture: `site-nav` does, `has-sidebar` does not."""
+    parts = {part.lower() for part in NAME_PARTS.findall(token) if not part.isdigit()}
+    return not parts.isdisjoint(FURNITURE_NAMES) and parts <= FURNITURE_NAMES | NEUTRAL_NAMES
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -63,7 +77,8 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "role" and value.lower() in FURNITURE_ROLES:
             return True
-        if name in ("class", "id") and not FURNITURE_NAMES.isdisjoint(p.lower() for p in NAME_PARTS.findall(value)):
+        # The id of a heading is a link target made from its words.
+        if (name == "class" or name == "id" and tag not in HEADINGS) and any(map(names_furniture, value.split())):
             return True
     return False
 
@@ -118,7 +133,7 @@ def parse(page: str) -> Element:
         if tag == "header":
             while node and not inside:
                 inside, node = node.tag in ("article", "main"), node.parent
-        child = Element(tag, here, here.furniture or is_furniture(tag, attributes, inside))
+        child = Element(tag, here, is_furniture(tag, attributes, inside))
         here.pieces.append(child)
         if not attributes.endswith("/") or tag in BLOCKS or tag == "a":
             here = child
@@ -126,6 +141,29 @@ def parse(page: str) -> Element:
     return root
 
 
+def take_back(top: Element) -> None:
+    """Unmark furniture that holds the page's only titles, or most of its prose if no article or main element has any."""
+    order, prose, titles, outside = [], {}, set(), {id(top)}
+    stack = [top]
+    while stack:
+        element = stack.pop()
+        order.append(element)
+        stack += [piece for piece in element.pieces if isinstance(piece, Element)]
+        if element.parent and id(element.parent) in outside and not element.furniture:
+            outside.add(id(element))
+    for element in reversed(order):
+        own = 0 if element.tag == "a" else sum(len(p.strip()) if isinstance(p, str) else prose[id(p)] for p in element.pieces)
+        prose[id(element)] = own
+        if element.tag == "h1" or any(id(p) in titles for p in element.pieces if isinstance(p, Element)):
+            titles.add(id(element))
+    untitled = not any(e.tag == "h1" and id(e) in outside for e in order)
+    unmarked = not any(e.tag in ("article", "main") and id(e) in outside and prose[id(e)] for e in order)
+    for element in order:
+        if element.furniture:
+            element.titled = untitled and id(element) in titles
+            element.furniture = not (element.titled or unmarked and 2 * prose[id(element)] > prose[id(top)])
+
+
 def text_blocks(top: Element) -> list[tuple[str, Element, int]]:
     """Blocks of text outside furniture, in page order: (text, nearest block element, characters in links)."""
     blocks, parts, links = [], [], 0
@@ -161,7 +199,9 @@ def text_blocks(top: Element) -> list[tuple[str, Element, int]]:
 
 def main_text(page: str | None) -> str:
     """The page's main text: blocks joined by an empty line, each with single spaces; "" if there is none."""
-    blocks = text_blocks(parse(page or ""))
+    top = parse(page or "")
+    take_back(top)
+    blocks = text_blocks(top)
     candidates: dict[int, Element] = {}
     for text, owner, links in blocks:
         points = (1 + text.count(",") + text.count("، ") + min(len(text) / 100, 3)) * (1 - min(1, links / len(text)))
@@ -182,11 +222,15 @@ def main_text(page: str | None) -> str:
         if element.tag in ("article", "main"):
             element.score = element.score * 2 + 5
     best = max(candidates.values(), key=lambda e: e.score)
+    while best.parent and best.parent.text_size == best.text_size:
+        best = best.parent
+    marked = best.tag in ("article", "main") or any(e.tag in ("article", "main") for e in candidates.values())
     kept = {id(best)}
     for sibling in best.parent.pieces if best.parent else ():
         if isinstance(sibling, Element) and sibling.text_size and not sibling.furniture:
             prose = sibling.tag == "p" and sibling.text_size > 80 and sibling.link_size < 0.25 * sibling.text_size
-            if prose or id(sibling) in candidates and sibling.score >= max(10, 0.2 * best.score):
+            beside = not marked and (sibling.tag in HEADINGS or sibling.link_size < 0.25 * sibling.text_size)
+            if prose or beside or sibling.titled or id(sibling) in candidates and sibling.score >= max(10, 0.2 * best.score):
                 kept.add(id(sibling))
 
     def is_kept(node: Element | None) -> bool:

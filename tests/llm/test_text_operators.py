@@ -187,6 +187,24 @@ def test_page_text_keeps_the_article_only(spark):
     assert [r["text"] != "" for r in page_text.extract_text(pages).orderBy("page_id").collect()] == [False, True, True]
 
 
+PROSE = "This sentence, like the next one, belongs to the article and is long enough to count. " * 4
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f'<div class="overflow-hidden has-sidebar"><p>{PROSE}</p></div><div class="site-nav">Home, news</div>', [PROSE]),
+    (f'<article><p>{PROSE}</p><section id="discussion"><h2 id="related-work">Related</h2><p>Short.</p></section></article>',
+     [PROSE, "Related", "Short."]),
+    (f'<article><p>{PROSE}<a href="/hidden-figures" title="a class=hidden id">the film</a></p></article>', [PROSE + "the film"]),
+    (f"<article><p>{PROSE}</p><figure><pre>x = 1</pre><figcaption>Code</figcaption></figure></article>", [PROSE, "x = 1", "Code"]),
+    (f"<body><h1>Title</h1><div><p>{PROSE}</p><p>{PROSE}</p></div><h2>More</h2><div><p>Few words.</p></div><div><a href=/>Home</a></div>",
+     ["Title", PROSE, PROSE, "More", "Few words."]),
+    (f'<form id="form"><header><h1>Title</h1><nav>Menu</nav></header><div class="widget"><p>{PROSE}</p></div></form>', ["Title", PROSE]),
+    (f'<article><h1>Title</h1><p>{PROSE}</p></article><div class="comments"><p>{PROSE * 3}</p></div>', ["Title", PROSE]),
+])
+def test_page_text_keeps_all_of_the_article(page, expected):
+    assert page_text.main_text(page) == "\n\n".join(" ".join(text.split()) for text in expected)
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(1)
     plain = ["".join(draw.choice("aeioubdlmnrst") for _ in range(draw.randint(3, 9))) for _ in range(400)]
