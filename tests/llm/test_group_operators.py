@@ -43,6 +43,27 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_among_many_texts_with_a_common_passage(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    word = lambda n: [f"w{i}" for i in draw.integers(0, 10**9, n)]
+    passage = word(164)
+    texts = []
+    for _ in range(300):  # pairs that share 0.82 of their shingles, among texts that share two thirds
+        own = word(40)
+        texts += [passage + own, passage + own[:20] + word(20)]
+    shingles = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                expected[a] = min(expected[a], expected[b])
+    assert len(set(expected)) == 300
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    for block in (1000, 150):
+        monkeypatch.setattr("rackhouse.llm.near_duplicates.BLOCK", block, raising=False)
+        assert [r["group_id"] for r in near_duplicate_groups(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_near_duplicates_match_all_pairs_in_drifting_families(spark):
     """Each text changes a little from the one before, so first and last differ; half share a long passage."""
     draw = np.random.default_rng(8)
