@@ -24,6 +24,11 @@ def view_records(pages: DataFrame, view: str) -> DataFrame:
     return src.asset_records(pages).where(F.col("view_name") == view)
 
 
+def view_fields(pages: DataFrame, view: str, *paths: str) -> DataFrame:
+    """Single fields of a view's records as text, by dotted key path; NULL where a record lacks one."""
+    return view_records(pages, view).select(*[src.record_field(path.split(".")).alias(path) for path in paths])
+
+
 def publishable(records: DataFrame, text_paths: tuple[str, ...] = ()) -> DataFrame:
     """Flattened records with every column scalar, case-duplicate names reduced and NaN as NULL."""
     flat = src.flatten_records(records, [], text_paths=text_paths)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackhouse.functions import short_hostname
+from rackhouse.operators.intervals import peak_overlap
 from rackhouse.operators.reshape import q
 from rackhouse.sources import backup as src
 from rackhouse.sources.landing import read_table
@@ -170,6 +171,12 @@ def client_recovery_points(rows: DataFrame, as_of: dt.datetime = RUN_START) -> D
                  .select("Client", "last_good", (age / 3600).alias("hours_since"), "failed_since"))
 
 
+def backup_concurrency(rows: DataFrame) -> DataFrame:
+    """The most jobs each backup server ran at once, when that was first and for how many seconds in all."""
+    jobs = rows.select("fleet", F.lower("Server").alias("server"), job_time("Start Time").alias("start"), job_time("End Time").alias("end"))
+    return peak_overlap(jobs.where("server is not null"), ["fleet", "server"]).withColumnRenamed("intervals", "jobs")
+
+
 def backup_clients(client_rows: DataFrame) -> DataFrame:
     """Dedup-appliance client rows with repeated headers removed and the short client name added."""
     from rackhouse.operators.reshape import drop_repeated_headers
@@ -256,6 +263,10 @@ def client_recovery_points_job(spark: SparkSession, base_dir: str, as_of: dt.dat
     return client_recovery_points(merge_retries(_servers(spark, base_dir), *_landed(spark, base_dir)), as_of)
 
 
+def backup_concurrency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return backup_concurrency(merge_retries(_servers(spark, base_dir), *_landed(spark, base_dir)))
+
+
 def client_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Appliance client report lines parsed by their own (`;`-separated) headers."""
     from rackhouse.sources.delimited import delimited_records

@@ -16,7 +16,9 @@ from rackhouse.functions import short_hostname
 from rackhouse.functions.text import whitespace_tokens
 from rackhouse.operators.components import connected_components
 from rackhouse.operators.reshape import q
+from rackhouse.operators.similar import one_error_apart
 from rackhouse.plans import assets, backup, inventory, storage
+from rackhouse.session import checkpoint_dir
 from rackhouse.sources.landing import read_table
 from rackhouse.sources.storage import storage_hosts
 
@@ -121,13 +123,29 @@ def server_reconciliation(names: dict[str, list[DataFrame]]) -> DataFrame:
     return flags.withColumn("sources", sum(F.col(f"in_{s}").cast("int") for s in SOURCES))
 
 
+def similar_server_names(servers: DataFrame) -> DataFrame:
+    """Names of `server_reconciliation` with one typing error between them that may mean one server.
+
+    Servers are numbered, so names whose digits differ are different servers, and so are two names that one
+    source knows.
+    """
+    checkpoint_dir(servers.sparkSession)
+    servers = servers.withColumn("digits", F.regexp_replace("name", "[^0-9]", "")).checkpoint()
+    known = F.filter(F.array(*[F.when(F.col(f"in_{s}"), F.lit(s)) for s in SOURCES]), lambda s: s.isNotNull())
+    sides = [servers.select(F.col("name").alias(side), known.alias(f"{side}_known"), F.col("sources").alias(f"{side}_sources")) for side in "ab"]
+    pairs = one_error_apart(servers, within=("digits",)).join(sides[0], "a").join(sides[1], "b")
+    return (pairs.where(~F.arrays_overlap("a_known", "b_known"))
+            .select(F.col("a").alias("name"), F.col("b").alias("similar"), F.col("a_sources").alias("sources"), F.col("b_sources").alias("similar_sources")))
+
+
 # ---- jobs over landed tables -------------------------------------------------------------
 
 def application_estate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "asset_pages")
     return application_estate(
-        inventory.vm_inventory_job(spark, base_dir), assets.database_assets(pages), assets.middleware_assets(pages),
-        storage.app_storage_footprint_job(spark, base_dir), assets.application_assets(pages))
+        inventory.vm_inventory_job(spark, base_dir), assets.view_fields(pages, assets.DB_VIEW, "App_ID", "Asset_ID"),
+        assets.view_fields(pages, assets.MIDDLEWARE_VIEW, "App_ID", "Asset_ID"), storage.app_storage_footprint_job(spark, base_dir),
+        assets.view_fields(pages, assets.APP_VIEW, "App_ID", "App_Name"))
 
 
 def application_move_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,10 +163,14 @@ def server_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return server_reconciliation({
         "monitoring": [inventory.vm_inventory_job(spark, base_dir).select("VM Name"),
                        inventory.host_inventory_job(spark, base_dir).select("Name")],
-        "databases": [assets.database_assets(pages).select(q("Host.Name"))],
+        "databases": [assets.view_fields(pages, assets.DB_VIEW, "Host.Name")],
         "middleware": [assets.middleware_hosts(pages).select("host")],
-        "hardware": [assets.hardware_lifecycle(pages).select("CS_Name")],
+        "hardware": [assets.view_fields(pages, assets.HARDWARE_VIEW, "CS_Name")],
         "backup": [backup.backup_jobs_job(spark, base_dir).select("Client")],
         "appliance": [backup.backup_clients_job(spark, base_dir).select("Client")],
         "storage": [storage_hosts(read_table(spark, base_dir, "storage_replies")).select("name")],
     })
+
+
+def similar_server_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_server_names(server_reconciliation_job(spark, base_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rackhouse import settings
 from rackhouse.functions import (format_tags, last_list_item, remaining_capacity, round_half_even, scale,
                                  short_hostname, tag_text, to_double)
+from rackhouse.operators.changes import row_changes
 from rackhouse.operators.reshape import attribute_pivot, q
 from rackhouse.sources import monitor
 from rackhouse.sources.landing import read_table
@@ -135,6 +136,13 @@ def cluster_capacity(vms: DataFrame, hosts: DataFrame) -> DataFrame:
                     "cpu_usage_avg", F.coalesce(v["vms"], F.lit(0)).alias("vms"))
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """VMs and hosts added, removed or changed between the inventories made from two sets of replies."""
+    tables = [row_changes(rows(before), rows(after), ["resource_id"]).select(F.lit(name).alias("table"), "*")
+              for name, rows in (("vm_inventory", vm_rows), ("host_inventory", host_rows))]
+    return tables[0].union(tables[1])
+
+
 # ---- jobs over landed tables -------------------------------------------------------------
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +197,12 @@ def cluster_capacity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster_capacity(vm_rows(replies), host_rows(replies))
 
 
+def snapshot_changes_job(spark: SparkSession, base_dir: str, since: dt.datetime = dt.datetime(2026, 11, 30, 2, 25)) -> DataFrame:
+    """What changed in the inventory since a moment of the run: the replies landed before it against all of them."""
+    replies = _replies(spark, base_dir)
+    return snapshot_changes(replies.where(F.col("fetched_at") < F.lit(since).cast("timestamp_ntz")), replies)
+
+
 # Reference statement (DuckDB dialect) over the landed tables, used by the tests.
 RESOURCE_IDS_SQL = """
 WITH pages AS (
