@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackhouse.functions import short_hostname
 from rackhouse.functions.text import whitespace_tokens
 from rackhouse.operators.components import connected_components
+from rackhouse.operators.partition import Partition
 from rackhouse.operators.reshape import q
 from rackhouse.operators.similar import one_error_apart
 from rackhouse.plans import assets, backup, inventory, storage
@@ -22,6 +25,8 @@ from rackhouse.session import checkpoint_dir
 from rackhouse.sources.landing import read_table
 from rackhouse.sources.storage import storage_hosts
 
+MOST_IN_WAVE = 50  # applications that can be migrated at once
+
 
 def is_id(c: Column) -> Column:
     """Whether a cell holds an application id: some character that is not white space."""
@@ -71,6 +76,52 @@ def application_move_groups(vms: DataFrame, nas: DataFrame, san: DataFrame) -> D
     return groups.join(sizes, "group_id").select("app_id", "group_id", "group_size")
 
 
+def ids_together(vms: DataFrame, nas: DataFrame, san: DataFrame) -> DataFrame:
+    """(ids, items): application ids that occur together, and on how many VMs, shares and storage groups."""
+    on_vms = vms.select(F.array_sort(F.array_distinct(whitespace_tokens(q("App ID")))).alias("ids"))
+
+    def on(rows: DataFrame, thing: str, app: str) -> DataFrame:
+        used = rows.where(is_id(q(app)) & q(thing).isNotNull())
+        return used.groupBy(q(thing)).agg(F.array_sort(F.collect_set(q(app))).alias("ids")).select("ids")
+
+    every = on_vms.union(on(nas, "Path", "APP-ID")).union(on(san, "StorageGroupName", "APP -ID"))
+    return every.where(F.size("ids") > 1).groupBy("ids").agg(F.count("*").alias("items"))
+
+
+def migration_waves(groups: DataFrame, together: DataFrame, most: int = MOST_IN_WAVE) -> DataFrame:
+    """Split the groups of `application_move_groups` into waves of at most `most` ids that share little.
+
+    `shared` adds up the items an id shares with each other id, `shared_cut` is the part due to ids of other
+    waves. No two waves of a group fit into one, and moving a single id to a wave with room never lowers what
+    is cut. A group that fits into a wave is one.
+
+    A task splits one group at a time and holds its ids and the different sets of ids that occur together. That
+    grows with the number of applications, not with VMs, shares or storage groups, which are counted before.
+    """
+    checkpoint_dir(groups.sparkSession)
+    uses = together.select(F.xxhash64("ids").alias("set"), "items", F.size("ids").alias("k"), F.explode("ids").alias("app_id"))
+    large = groups.where(F.col("group_size") > most).select("app_id", "group_id")
+
+    def split(table: pa.Table) -> pa.Table:
+        names, member = np.unique(table.column("app_id").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+        _, first, number = np.unique(table.column("set").to_numpy(), return_index=True, return_inverse=True)
+        order = np.argsort(number, kind="stable")
+        sets = np.split(member[order], np.cumsum(np.bincount(number))[:-1])
+        part = Partition(len(names), sets, table.column("items").to_numpy()[first], most).part
+        _, smallest, wave = np.unique(part, return_index=True, return_inverse=True)
+        return pa.table({"app_id": pa.array(names.tolist(), pa.string()), "wave_id": pa.array(names[smallest[wave]].tolist(), pa.string())})
+
+    waves = uses.join(large, "app_id").groupBy("group_id").applyInArrow(split, "app_id string, wave_id string")
+    placed = groups.join(waves, "app_id", "left").select("app_id", "group_id", F.coalesce("wave_id", "group_id").alias("wave_id")).checkpoint()
+    in_wave = F.count("*").over(Window.partitionBy("set", "wave_id"))
+    cuts = (uses.join(placed, "app_id").withColumn("near", in_wave).groupBy("app_id")
+            .agg(F.sum(F.col("items") * (F.col("k") - 1)).alias("shared"), F.sum(F.col("items") * (F.col("k") - F.col("near"))).alias("shared_cut")))
+    sizes = placed.groupBy("wave_id").agg(F.count("*").alias("wave_size"))
+    return (placed.join(sizes, "wave_id").join(cuts, "app_id", "left")
+            .select("app_id", "group_id", "wave_id", "wave_size", F.coalesce("shared", F.lit(0)).alias("shared"),
+                    F.coalesce("shared_cut", F.lit(0)).alias("shared_cut")))
+
+
 def outage_impact(vms: DataFrame, nas: DataFrame, san: DataFrame) -> DataFrame:
     """What depends on each host, cluster, datastore, storage array and NAS frame.
 
@@ -153,6 +204,15 @@ def application_move_groups_job(spark: SparkSession, base_dir: str) -> DataFrame
                                    storage.san_report_job(spark, base_dir))
 
 
+def migration_waves_job(spark: SparkSession, base_dir: str, most: int = MOST_IN_WAVE) -> DataFrame:
+    """Waves of at most `most` applications; only the ids on each VM, share and storage group are kept for it."""
+    checkpoint_dir(spark)
+    uses = [inventory.vm_inventory_job(spark, base_dir).select("App ID").checkpoint(),
+            storage.nas_report_job(spark, base_dir).select("Path", "APP-ID").distinct().checkpoint(),
+            storage.san_report_job(spark, base_dir).select("StorageGroupName", "APP -ID").distinct().checkpoint()]
+    return migration_waves(application_move_groups(*uses).checkpoint(), ids_together(*uses), most)
+
+
 def outage_impact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return outage_impact(inventory.vm_inventory_job(spark, base_dir), storage.nas_report_job(spark, base_dir),
                          storage.san_report_job(spark, base_dir))
