@@ -111,8 +111,11 @@ def top_scores(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
                 known.clear()
                 new = words
             new = list(new)
-            known.update(zip(new, model.word_scores(new).tolist()))
-        best = sorted(map(known.__getitem__, words))[-2:]
+            scores = dict(zip(new, model.word_scores(new).tolist()))
+            known.update((word, score) for word, score in scores.items() if len(word) <= WIDTH)
+            best = sorted(scores[word] if word in scores else known[word] for word in words)[-2:]
+        else:
+            best = sorted(map(known.__getitem__, words))[-2:]
         out[row, :len(best)] = np.maximum(best[::-1], -2.0)
     return out
 
@@ -122,15 +125,29 @@ def calibrated(scores: np.ndarray, calibration: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(scores @ calibration[:2] + calibration[2], -30, 30)))
 
 
+def drawn(labelled: DataFrame) -> DataFrame:
+    """Rows (id, toxic, ...) of both classes, at most TEXTS_PER_CLASS of either, drawn by hash of the id.
+
+    Hashes below a limit leave slightly more rows than are wanted, and only those are sorted.
+    """
+    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    order, parts = F.xxhash64("id"), []
+    for toxic in (1, 0):
+        rows, count = labelled.where(F.col("toxic") == toxic), counts.get(toxic, 0)
+        if count > TEXTS_PER_CLASS:
+            share = (TEXTS_PER_CLASS + 10 * TEXTS_PER_CLASS**0.5) / count
+            rows = rows.where(order < F.lit(min(int((2 * share - 1) * 2**63), 2**63 - 1))).orderBy(order).limit(TEXTS_PER_CLASS)
+        parts.append(rows)
+    return parts[0].union(parts[1])
+
+
 def learn(labelled: DataFrame) -> ToxicityModel:
-    """Fit on rows (id, text, toxic), at most TEXTS_PER_CLASS of either class, drawn by hash of the id.
+    """Fit on rows (id, text, toxic), at most TEXTS_PER_CLASS of either class.
 
     Without examples of both classes the model calls nothing toxic.
     """
-    order = F.xxhash64("id")
-    drawn = [labelled.where(F.col("toxic") == c).orderBy(order).limit(TEXTS_PER_CLASS) for c in (1, 0)]
     checkpoint_dir(labelled.sparkSession)
-    sample = drawn[0].union(drawn[1]).checkpoint()
+    sample = drawn(labelled).checkpoint()
 
     def distinct_words(toxic, texts):
         found = [set(words_of(t)) for t in texts]
@@ -209,10 +226,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from labelled documents, except the fifth whose crc32(doc_id as text) divides by 5."""
+    """Learn from labelled documents, except the fifth whose crc32(doc_id as text) divides by 5.
+
+    The documents are drawn by their ids alone; only the texts of those at most 2 * TEXTS_PER_CLASS are read on.
+    """
     learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
-    chosen = labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    return learn(docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    chosen = drawn(labels.where(learned & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")))
+    return learn(docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").select("id", "text", "toxic"))
 
 
 def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:

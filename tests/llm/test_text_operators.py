@@ -217,3 +217,10 @@ def test_toxicity_on_held_out_texts(spark):
     assert [r["predicted"] for r in got.orderBy("doc_id").collect()] == [0, 1, 1, 1, 1, 0, 0]
     one_class = toxicity.learn(spark.createDataFrame(rows[:0], "id bigint, text string, toxic int"))
     assert toxicity.score_toxicity(spark.createDataFrame([(1, "numskull")], "doc_id bigint, text string"), one_class).first()["predicted"] == 0
+
+
+def test_toxicity_learns_from_a_bounded_draw(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_CLASS", 50)
+    rows = spark.createDataFrame([(i, int(i < 30), "x") for i in range(1000)], "id bigint, toxic int, text string")
+    ids = {toxic: {r["id"] for r in toxicity.drawn(rows).where(F.col("toxic") == toxic).collect()} for toxic in (0, 1)}
+    assert len(ids[0]) == 50 and ids[1] == set(range(30)) and toxicity.drawn(rows.where("false")).count() == 0
