@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rackhouse import settings
 from rackhouse.functions import round_half_even, unit_to_tb, whitespace_tokens
 from rackhouse.operators.joins import lookup_coalesce, lookup_left, reconcile_outer
+from rackhouse.operators.keys import EXCEPTIONS, minimal_keys, sharing_entries
 from rackhouse.operators.reshape import dedupe_columns, explode_tokens, nan_to_null, q
 from rackhouse.sources import storage as src
 from rackhouse.sources.delimited import SPREADSHEET_NULL_TOKENS, delimited_records
@@ -120,6 +121,30 @@ def duplicate_keys(sheet: DataFrame, sheet_name: str, key_columns: list[str]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
+def contradicted_entries(sheet: DataFrame, reported: DataFrame, issue: str) -> DataFrame:
+    """Sheet entries (name, sheet_value) that storage systems do not report, or report with other values only.
+
+    `reported` has a row (name, value) for each thing and value found. Entries without a name are left out, and
+    a value is only contradicted if the sheet has one and any was found.
+    """
+    found = reported.groupBy("name").agg(F.array_sort(F.collect_set("value")).alias("values"))
+    entries = sheet.where("name is not null").distinct().join(found, "name", "left")
+    other = (F.size("values") > 0) & ~F.array_contains("values", F.col("sheet_value"))
+    issues = entries.withColumn("issue", F.when(F.col("values").isNull(), "unreported").when(other, issue)).where("issue is not null")
+    known = F.col("issue") == issue
+    return issues.select("name", "issue", F.when(known, F.col("sheet_value")).alias("sheet_value"),
+                         F.when(known, F.array_join("values", " ")).alias("actual")).distinct()
+
+
+def master_sheet_audit(nas_master: DataFrame, shares: DataFrame, san_master: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of the hand-kept sheets whose share or group is gone, or belongs to another application or array."""
+    ids = shares.select(F.col("Path").alias("name"), F.explode_outer(whitespace_tokens(q("APP-IDs from Share Descriptions"))).alias("value"))
+    nas = contradicted_entries(nas_master.select(F.col("path").alias("name"), F.col("app_id").alias("sheet_value")), ids, "application")
+    san = contradicted_entries(san_master.select(F.col("storage_group_name").alias("name"), F.col("system_display_name").alias("sheet_value")),
+                               groups.select("name", F.col("array").alias("value")), "array")
+    return nas.select(F.lit("nas_master").alias("sheet"), "*").union(san.select(F.lit("san_master").alias("sheet"), "*"))
+
+
 def column_width(df: DataFrame, table: str, column: str, floor: int = 255) -> DataFrame:
     """Width to declare for a text column: its longest value without trailing spaces, at least `floor`."""
     longest = F.max(F.char_length(F.rtrim(q(column))))
@@ -183,6 +208,33 @@ def duplicate_master_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nas.unionByName(san)
 
 
+def master_sheet_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return master_sheet_audit(read_table(spark, base_dir, "nas_master"), _shares(spark, base_dir), read_table(spark, base_dir, "san_master"),
+                              src.storage_groups(read_table(spark, base_dir, "storage_replies")))
+
+
+def master_key_discovery_job(spark: SparkSession, base_dir: str, exceptions: float = EXCEPTIONS, shared_path: str | None = None) -> DataFrame:
+    """The smallest sets of text columns that identify an entry of the hand-kept sheets.
+
+    Entries that share their values in a key with others are published as a side table at `shared_path` (by
+    default in the warehouse), so that they can be corrected.
+    """
+    from rackhouse.plans.nightly import default_warehouse
+    from rackhouse.sinks.publish import replace_table
+
+    found, shared = [], [spark.createDataFrame([], "sheet string, columns string, entry map<string,string>")]
+    for sheet in ("nas_master", "san_master"):
+        rows = read_table(spark, base_dir, sheet)
+        text = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+        entries = rows.select(*map(q, text)).distinct()
+        for key, total, repeated in minimal_keys(entries, text, exceptions):
+            found.append((sheet, ",".join(key), total, repeated))
+            entry = F.create_map(*[c for name in text for c in (F.lit(name), q(name))])
+            shared.append(sharing_entries(entries, key).select(F.lit(sheet), F.lit(",".join(key)), entry))
+    replace_table(reduce(DataFrame.union, shared), shared_path or f"{default_warehouse(spark)}/master_key_exceptions")
+    return spark.createDataFrame(found, "sheet string, columns string, entries bigint, exceptions bigint")
+
+
 def nan_to_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nan_to_null(read_table(spark, base_dir, "san_master"))
 

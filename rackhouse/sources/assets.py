@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rackhouse.sources.landing import latest_per_target, usable_replies
 
+MOST_COLUMNS = 2000  # of a flattened table
+
 
 def asset_records(pages: DataFrame) -> DataFrame:
     """One row per record of every usable data page: (view_name, skip, pos, record_id, record).
@@ -102,7 +104,7 @@ def _spark_type(types: set[str]) -> str:
     if not kinds:
         return "string"
     if kinds & {"ARRAY", "OBJECT", "VARIANT"}:
-        return "json" if kinds <= {"ARRAY"} else "string"
+        return "json" if kinds <= {"ARRAY", "OBJECT"} else "string"
     if kinds <= {"TINYINT", "SMALLINT", "INT", "BIGINT"}:
         return "bigint"
     if kinds <= {"TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT"}:
@@ -112,6 +114,25 @@ def _spark_type(types: set[str]) -> str:
     return "string"
 
 
+def column_paths(records: DataFrame, value_col: str = "record", most: int | None = None) -> list[tuple[list[str], set[str]]]:
+    """The key paths that become columns, in order, each with the types of its values.
+
+    Where keys are data, such as one per server, there can be any number of paths. If there are more than
+    `most`, objects are left whole from the deepest level at which the rest fits; the driver never holds more.
+    """
+    most = most or MOST_COLUMNS
+    paths, depth = key_paths(records.select(value_col), [], value_col), 2**31 - 1
+    while True:
+        whole = F.when(F.size("path") > depth, "OBJECT<>").otherwise(F.col("leaf_type"))
+        found = (paths.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.collect_set(whole).alias("types"))
+                 .limit(most + 1).collect())
+        if len(found) <= most:
+            return sorted((row["path"], set(row["types"])) for row in found)
+        if depth == 1:
+            raise ValueError(f"records have more than {most} different keys")
+        depth = min(depth, paths.agg(F.max(F.size("path"))).first()[0]) - 1
+
+
 def flatten_records(records: DataFrame, id_cols: list[str] | None = None, value_col: str = "record",
                     text_paths: tuple[str, ...] = ()) -> DataFrame:
     """Nested records as flat columns named `a.b.c`, one per key path found in any record.
@@ -119,25 +140,21 @@ def flatten_records(records: DataFrame, id_cols: list[str] | None = None, value_
     A path absent from a record is NULL. Column types follow the values: integers as BIGINT, other
     numbers as DOUBLE, lists as JSON text, anything mixed as text. Paths in `text_paths` are always
     text (versions stored as numbers keep their digits, `7.10` stays apart from `7.1`), and each has
-    a column even if no record holds it. Of names that differ only in case, the first is kept. The set of
-    paths is metadata, one row per distinct key, gathered with one aggregate.
+    a column even if no record holds it. Of names that differ only in case, the first is kept. Of records with
+    very many different keys, deep objects stay whole, as JSON text (see `column_paths`).
     """
     id_cols = id_cols or []
-    paths = (key_paths(records.select(value_col), [], value_col)
-             .groupBy("path").agg(F.collect_set("leaf_type").alias("types"))
-             .collect())
-    order = sorted(paths, key=lambda r: r["path"])
     cols, taken = [], {c.lower() for c in id_cols}
-    for r in order:
-        name = ".".join(r["path"])
-        target = "string" if name in text_paths else _spark_type(set(r["types"]))
+    for path, types in column_paths(records, value_col):
+        name = ".".join(path)
+        target = "string" if name in text_paths else _spark_type(types)
         if name.lower() in taken:
             continue
         taken.add(name.lower())
         if target == "json":
-            c = F.to_json(value_at(F.col(value_col), r["path"], "variant"))
+            c = F.to_json(value_at(F.col(value_col), path, "variant"))
         else:
-            c = value_at(F.col(value_col), r["path"], target)
+            c = value_at(F.col(value_col), path, target)
         cols.append(c.alias(name))
     cols += [F.lit(None).cast("string").alias(name) for name in text_paths if name.lower() not in taken]
     return records.select(*id_cols, *cols)

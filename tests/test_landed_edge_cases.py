@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from rackhouse.plans.assets import database_assets
+from rackhouse.plans.estate import application_estate_job, server_reconciliation_job
 from rackhouse.sinks.publish import keyed_layout
 from rackhouse.sources.monitor import decimal_text, latest_metrics
 from rackhouse.streaming.jobs import run_hourly_job_status
@@ -34,6 +35,30 @@ def _database_pages(spark, records):
         .withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp_ntz"))
 
 
+def test_objects_stay_whole_where_keys_are_data(spark, monkeypatch):
+    monkeypatch.setattr("rackhouse.sources.assets.MOST_COLUMNS", 10)
+    records = [{"Asset_ID": str(i), "Load": {f"server {i}": {"a": i, "b": None}}, "Host": {"Name": "h"}} for i in range(12)]
+    rows = database_assets(_database_pages(spark, records)).collect()
+    assert {r["Asset_ID"]: (json.loads(r["Load"]), json.loads(r["Host"])) for r in rows} == {r["Asset_ID"]: (r["Load"], r["Host"]) for r in records}
+
+
+def test_estate_reports_with_drifting_asset_keys(spark, data_root, scratch):
+    """No application id in one view and numbers in another, databases without hosts, hardware without names."""
+    base = f"{scratch}/landed"
+    os.mkdir(base)
+    for table in os.listdir(f"{data_root}/sf0.001"):
+        if table != "asset_pages.parquet":
+            os.symlink(f"{data_root}/sf0.001/{table}", f"{base}/{table}")
+    views = {"vw_db_inventory": [{"Asset_ID": "d", "App_ID": 77}], "vw_middleware_inventory": [{"Asset_ID": "m", "SS_Name": "x 1 on Mid1.corp"}],
+             "vw_hardware_inventory": [{"Asset_ID": "h"}], "vw_app_inventory": [{"App_ID": "77", "App_Name": "Pay"}, {"App_Name": "None"}]}
+    rows = [(i, "data", view, 0, 200, json.dumps({"data": records})) for i, (view, records) in enumerate(views.items())]
+    (spark.createDataFrame(rows, "page_id bigint, endpoint string, view_name string, skip int, status int, body string")
+     .withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp_ntz")).write.parquet(f"{base}/asset_pages.parquet"))
+    found = application_estate_job(spark, base).where("app_id = '77'").collect()
+    assert [(r["app_name"], r["registered"], r["databases"], r["middleware"]) for r in found] == [("Pay", True, 1, 0)]
+    assert server_reconciliation_job(spark, base).where("in_middleware").select("name").collect() == [("mid1",)]
+
+
 def test_asset_records_with_drifting_keys(spark):
     got = database_assets(_database_pages(spark, [{"Asset_ID": "a", "Owner": "x", "owner": "y", "Owner's": {"d.e": 1}}])).collect()
     assert (got[0]["Asset_ID"], got[0]["Owner"], got[0]["Owner's.d.e"], got[0]["DB_Version_Short"]) == ("a", "x", 1, None)
