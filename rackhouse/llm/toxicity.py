@@ -159,7 +159,8 @@ def learn(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0, np.array([0.0, 0.0, -5.0]))
     used = (per_batch(sample.select("toxic", "text"), distinct_words, {"word": "string"})
             .where(F.length("word") <= WIDTH).groupBy("word")
-            .agg(F.sum(F.col("toxic") / sizes[1]).alias("toxic"), F.sum((1 - F.col("toxic")) / sizes[0]).alias("clean"))
+            .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))  # whole numbers add up alike in any order
+            .select("word", (F.col("toxic") / sizes[1]).alias("toxic"), (F.col("clean") / sizes[0]).alias("clean"))
             .orderBy(F.abs(F.col("toxic") - F.col("clean")).desc(), "word").limit(WORDS).toArrow())
     words = used.column("word").to_pylist()
     toxic, clean = (used.column(c).to_numpy() for c in ("toxic", "clean"))
@@ -196,7 +197,9 @@ def learn(labelled: DataFrame) -> ToxicityModel:
 
     seen = per_batch(sample.select("toxic", "text"), measure, {"first": "double", "second": "double"}).toArrow()
     scores = np.column_stack([seen.column(c).to_numpy() for c in ("first", "second")])
-    model.calibration = fit_logistic(scores, seen.column("toxic").to_numpy().astype(float))
+    labels = seen.column("toxic").to_numpy().astype(float)
+    order = np.lexsort((labels, *scores.T))
+    model.calibration = fit_logistic(scores[order], labels[order])
     return model
 
 

@@ -224,3 +224,12 @@ def test_toxicity_learns_from_a_bounded_draw(spark, monkeypatch):
     rows = spark.createDataFrame([(i, int(i < 30), "x") for i in range(1000)], "id bigint, toxic int, text string")
     ids = {toxic: {r["id"] for r in toxicity.drawn(rows).where(F.col("toxic") == toxic).collect()} for toxic in (0, 1)}
     assert len(ids[0]) == 50 and ids[1] == set(range(30)) and toxicity.drawn(rows.where("false")).count() == 0
+
+
+def test_toxicity_model_does_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "WORDS", 60)
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"word{draw.randrange(40) + 20 * (i % 3 == 0)}" for _ in range(9)), int(i % 3 == 0)) for i in range(300)]
+    models = [toxicity.learn(spark.createDataFrame(some, "id bigint, text string, toxic int").repartition(parts))
+              for some, parts in ((rows, 1), (rows[::-1], 7))]
+    assert (models[0].table == models[1].table).all() and (models[0].calibration == models[1].calibration).all()
