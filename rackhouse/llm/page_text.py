@@ -1,10 +1,13 @@
 """Main-text extraction from HTML by scoring the element tree.
 
 Text blocks pass points for length and commas to their ancestors, discounted by how much of their text
-is links. The best container is kept together with siblings that score well or hold plain prose, and
-their blocks are joined in page order. Outside article and main elements, headings and sections with few
-links beside it are kept too. Menus, adverts, forms, comments and other page furniture are taken out
+is links. The best container is widened to the whole article or main element around it and kept together
+with its siblings that are not mostly links, other articles included; their blocks are joined in page
+order. Menus, adverts, forms, comments and other page furniture are taken out
 beforehand by element name, role and class, unless they hold the page's title or most of its prose.
+
+A page is read whole, however long. Null and empty pages give an empty text, repeated rows each give their
+own, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -22,9 +25,9 @@ from rackhouse.llm.rows import per_batch
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>)""", re.S)
 # Elements whose content is raw text up to their end tag.
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in
-       ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "object", "math")}
+       ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "object", "annotation", "annotation-xml")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("nav aside footer form button select dialog menu head label fieldset audio video canvas".split())
+FURNITURE = frozenset("nav aside footer form button select dialog menu head fieldset audio video canvas".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu menubar toolbar form".split())
 FURNITURE_NAMES = frozenset("""
     ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu
@@ -34,8 +37,9 @@ FURNITURE_NAMES = frozenset("""
 # Words that may stand beside those in a class or id without changing what it names.
 NEUTRAL_NAMES = frozenset("""
     site page main primary secondary global top bottom left right header box bar block container wrapper wrap inner outer area
-    section content list item items group panel unit slot link links button buttons form notice message policy post posts article
+    section content list item items group panel unit slot link links button buttons form notice message post posts article
     articles stories media text js id""".split())
+CONSENT_NAMES = frozenset("cookie cookies consent gdpr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset("""
     address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre
@@ -62,6 +66,8 @@ class Element:
 def names_furniture(token: str) -> bool:
     """Whether a class or id as a whole names page furniture: `site-nav` does, `has-sidebar` does not."""
     parts = {part.lower() for part in NAME_PARTS.findall(token) if not part.isdigit()}
+    if not parts.isdisjoint(CONSENT_NAMES):
+        parts.discard("policy")
     return not parts.isdisjoint(FURNITURE_NAMES) and parts <= FURNITURE_NAMES | NEUTRAL_NAMES
 
 
@@ -75,6 +81,8 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
+        if tag == "label" and name == "for":  # names a control
+            return True
         if name == "role" and value.lower() in FURNITURE_ROLES:
             return True
         # The id of a heading is a link target made from its words.
@@ -222,15 +230,19 @@ def main_text(page: str | None) -> str:
         if element.tag in ("article", "main"):
             element.score = element.score * 2 + 5
     best = max(candidates.values(), key=lambda e: e.score)
+    around, marked = best, False
+    while around:
+        if around.tag == "article" or around.tag == "main" and best.tag != "article":
+            best, marked = around, True
+        around = around.parent
     while best.parent and best.parent.text_size == best.text_size:
         best = best.parent
-    marked = best.tag in ("article", "main") or any(e.tag in ("article", "main") for e in candidates.values())
     kept = {id(best)}
     for sibling in best.parent.pieces if best.parent else ():
         if isinstance(sibling, Element) and sibling.text_size and not sibling.furniture:
-            prose = sibling.tag == "p" and sibling.text_size > 80 and sibling.link_size < 0.25 * sibling.text_size
-            beside = not marked and (sibling.tag in HEADINGS or sibling.link_size < 0.25 * sibling.text_size)
-            if prose or beside or sibling.titled or id(sibling) in candidates and sibling.score >= max(10, 0.2 * best.score):
+            # Beside an article or main element, sections without a mark of their own are seldom part of it.
+            own = not marked or sibling.tag in HEADINGS or sibling.tag in ("article", "p") or best.parent.tag == "main"
+            if sibling.titled or own and (sibling.tag in HEADINGS or 2 * sibling.link_size < sibling.text_size):
                 kept.add(id(sibling))
 
     def is_kept(node: Element | None) -> bool:
