@@ -7,7 +7,8 @@ r // SUBSTRINGS bits, so probing the substrings that near finds every code in th
 candidates are ranked by exact distance on the original vectors.
 
 Queries are taken in blocks that are small enough to broadcast; each task indexes its share of the
-vectors and returns its own nearest, which are merged per query. No key gathers rows, so equal vectors
+vectors and returns its own nearest, which are merged per query. A query with few candidates in a share
+is probed there again with a wider radius, so isolated vectors get their neighbours too. No key gathers rows, so equal vectors
 in any number do no harm.
 """
 
@@ -27,6 +28,7 @@ ROUNDS = 30              # of iterative quantisation
 SUBSTRING_BITS = 8
 MOST_BITS = 64
 COVERED = 0.99           # share of the sample's true neighbours that the radius takes in
+LEAST_TRIED = 3          # candidates per wanted neighbour that each share of the vectors must offer
 QUERY_BLOCK = 10_000     # queries broadcast together
 QUERIES_AT_ONCE = 256    # queries that a task probes together
 
@@ -84,13 +86,24 @@ def in_radius(coded: np.ndarray, wanted: np.ndarray, radius: int) -> tuple[np.nd
     return query[near], row[near]
 
 
+def probed(coded: np.ndarray, wanted: np.ndarray, radius: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, row) positions within `radius`, which widens for queries with under `least` rows until they have them."""
+    pending, found = np.arange(len(wanted)), []
+    least = min(least, len(coded))
+    while len(pending):
+        query, row = in_radius(coded, wanted[pending], radius)
+        enough = np.bincount(query, minlength=len(pending)) >= least
+        found.append((pending[query[enough[query]]], row[enough[query]]))
+        pending, radius = pending[~enough], radius + coded.shape[1]
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Return (query_id, rank, id, score): up to `k` nearest other rows of each query by Euclidean distance.
 
     `queries` are rows of the same table. Equal distances go to the smaller id. Vectors that are null,
-    zero or not finite take no part, neither do rows with a null id. When no more than SAMPLE vectors
-    exist the radius is wide enough for all that each query needs; with fewer than `k` other rows all of
-    them are returned. Vectors must have one length.
+    zero or not finite take no part, neither do rows with a null id. Every query gets `k` rows, or all
+    others if there are fewer. Vectors must have one length.
     """
     spark = rows.sparkSession
     vectors = usable_vectors(rows, id_col, vector_col)
@@ -101,8 +114,6 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec
         return spark.createDataFrame([], schema)
     mean, projection = learn_codes(sample)
     radius = learn_radius(sample, codes(sample, mean, projection), k)
-    if len(sample) <= 20 * k:
-        radius = MOST_BITS
     asked = usable_vectors(queries, id_col, vector_col)
     parts = -(-asked.count() // QUERY_BLOCK)
     found = None
@@ -121,8 +132,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec
                 ids, held = batch.column(0).to_numpy(), matrix(batch.column(1))
                 coded = codes(held, mean, projection)
                 for first in range(0, len(query_ids), QUERIES_AT_ONCE):
-                    query, row = in_radius(coded, wanted[first:first + QUERIES_AT_ONCE], radius)
-                    query += first
+                    query, row = probed(coded, wanted[first:first + QUERIES_AT_ONCE], radius, LEAST_TRIED * k + 1)
+                    query = query + first
                     other = ids[row] != query_ids[query]
                     query, row = query[other], row[other]
                     score = np.empty(len(row))
