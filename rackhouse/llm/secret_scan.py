@@ -72,9 +72,9 @@ def _literals(parsed) -> set[str]:
             options = {chr(item[1]).lower() for item in arg}
         else:
             options = {GAP}
+        if len(texts) * len(options) > MOST_ALTERNATIVES:
+            options = {GAP}  # what was found so far still has to occur
         texts = {a + b for a in texts for b in options}
-        if len(texts) > MOST_ALTERNATIVES:
-            texts = {GAP}
     return texts
 
 
@@ -130,7 +130,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     """Return one row per input row: id, text, `keep` columns and `found` (spans by start, then rule).
 
     A null text counts as empty and has no spans. Rows that repeat an id are each scanned on their own
-    text; rows with a null id skip the index and are verified for every rule. Other columns are ignored.
+    text; rows with a null id skip the index and are verified for every rule. No rows give no rows. Other
+    columns are ignored.
     """
     source = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias(text_col), *keep)
     indexed = candidates(source, rules, id_col, text_col)
