@@ -3,14 +3,15 @@
 Only the histogram of piece lengths (at most `capacity` numbers) reaches the driver. There a
 configuration linear program is solved by multiplicative weights: each step prices the lengths, a
 knapsack dynamic program finds the most valuable filling of a sequence, and lengths it covers become
-cheaper. The fractional plan is rounded down, and what is left is filled best-fit, longest first. The
-plan says how often each filling is used; every piece then finds its place from its rank among the
+cheaper. The fractional plan is rounded down, and what is left is filled best-fit, longest first. How much
+of the plan is used before that is tried in a few steps, as the rest may need short pieces too. The plan says how often each filling is used; every piece then finds its place from its rank among the
 pieces of its length, so the pieces themselves never meet in one task.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -28,6 +29,7 @@ GRAIN = 16            # tokens by which the linear program tells lengths apart
 STEP = 0.1            # share of the scarcest demand that one pricing step covers
 PRICE_RATE = 20.0     # how fast prices fall with coverage
 MOST_STEPS = 5000
+PLAN_SHARES = (1.0, 0.75, 0.5, 0.25, 0.0)  # of the fractional plan, tried in turn
 RANK_SHARDS = 1024    # shares in which the pieces of one length are counted
 CACHED_WORDS = 600_000
 
@@ -37,13 +39,13 @@ _WORD_IDS: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 def learn_words(words: set[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
     """Add the ids of words to `known`.
 
-    Case makes no difference, and a comma or full stop after letters is a token of its own, so such
-    forms share the ids of the plain word. The plain words are encoded together, as one text.
+    Case makes no difference, and a comma or full stop after letters is a token of its own (not after the
+    marks that some letters turn into when normalised), so such forms share the ids of the plain word. The plain words are encoded together, as one text.
     """
     plain_of = {}
     for word in words:
         plain = word.lower() if word.isascii() else word
-        tail = plain[-1:] if plain[-1:] in (",", ".") and plain[:-1].isalpha() else ""
+        tail = plain[-1:] if plain[-1:] in (",", ".") and unicodedata.normalize("NFC", plain[:-1]).lower().isalpha() else ""
         plain_of[word] = (plain[:-1] if tail else plain), tail
     plain = sorted({part for parts in plain_of.values() for part in parts}.difference(known))
     for start in range(0, len(plain), 10_000):
@@ -145,16 +147,13 @@ def fractional_fillings(demand: np.ndarray) -> list[tuple[Counter, float]]:
     return [(Counter(dict(key)), amount / scale) for key, amount in use.most_common()]
 
 
-def filling_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, Counter]]:
-    """How many sequences to fill with which lengths, so that each length is used exactly as often as it occurs.
+def rounded_plan(left: np.ndarray, fillings: list[tuple[Counter, float]], share: float) -> list[tuple[int, Counter]]:
+    """Use up `left[length]` pieces: first by `share` of the fractional `fillings`, then best-fit, longest first.
 
-    The program runs on lengths rounded up to multiples of GRAIN. A filling of such classes is made
-    concrete with the longest pieces left in each class, and its spare room is filled best-fit; it is
-    used only if that leaves no token free. What remains is filled best-fit, longest first.
+    A filling of length classes is made concrete with the longest pieces left in each class, and its spare
+    room is filled best-fit; it is used only if that leaves no token free.
     """
-    left, plan = np.zeros(capacity + 1, np.int64), []
-    for length, count in histogram.items():
-        left[length] = count
+    left, capacity, plan = left.copy(), len(left) - 1, []
 
     def fill(classes: Counter, most: int) -> int:
         filling, room = Counter(), capacity
@@ -178,18 +177,32 @@ def filling_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tu
         plan.append((times, filling))
         return times
 
-    if left.any():
-        classes = np.zeros(-(-capacity // GRAIN))
-        np.add.at(classes, (np.arange(1, capacity + 1) - 1) // GRAIN, left[1:])
-        for filling, amount in fractional_fillings(classes):
-            amount = int(amount)
-            while amount > 0 and (times := fill(filling, amount)):
-                amount -= times
+    for filling, amount in fillings:
+        amount = int(amount * share)
+        while amount > 0 and (times := fill(filling, amount)):
+            amount -= times
     while left.any():
         fill(Counter(), int(left.max()))
     return plan
 
 
+def filling_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, Counter]]:
+    """How many sequences to fill with which lengths, so that each length is used exactly as often as it occurs.
+
+    The program runs on lengths rounded up to multiples of GRAIN. Of the plans that use more or less of its
+    solution, the one with the fewest sequences is returned.
+    """
+    left = np.zeros(capacity + 1, np.int64)
+    for length, count in histogram.items():
+        left[length] = count
+    if not left.any():
+        return []
+    classes = np.zeros(-(-capacity // GRAIN))
+    np.add.at(classes, (np.arange(1, capacity + 1) - 1) // GRAIN, left[1:])
+    fillings = fractional_fillings(classes)
+    return min((rounded_plan(left, fillings, share) for share in PLAN_SHARES), key=lambda plan: sum(times for times, _ in plan))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces that have a `length` from 1 to `capacity`."""
     spark = pieces.sparkSession

@@ -128,6 +128,23 @@ def test_neighbours_reach_the_recall_wanted(vectors):
     assert nearest(table.where("false"), table).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_isolated_vectors_get_their_neighbours_too(spark, parts):
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(12, 32)) * 4
+    rows = np.concatenate([centres[i % 12] + draw.normal(size=32) * 0.1 for i in range(4000)]).reshape(-1, 32)
+    rows[::400] = draw.normal(size=(10, 32)) * 9  # far from every cluster
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>").repartition(parts)
+    got, hits = nearest(table, table.where("vec_id % 200 = 0")).collect(), 0
+    for query in range(0, 4000, 200):
+        distance = np.sqrt(((rows - rows[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        mine = [r["id"] for r in got if r["query_id"] == query]
+        assert len(mine) == 10
+        hits += len(set(mine) & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 200
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     rows = [

@@ -75,6 +75,9 @@ def test_redaction_removes_whole_private_keys(spark):
 def test_trigram_queries_never_miss_a_match():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert {frozenset(c) for c in secret_scan.trigram_query("AKIA[A-Z0-9]+")} == {frozenset({"aki", "kia"})}
+    query = secret_scan.trigram_query(secret_scan.BASE_RULES[0].pattern)
+    for word in ("password", "passwd", "secret", "token", "apikey", "api_key"):
+        assert len(query) == 6 and any(all(t in word for t in clause) for clause in query)
     for clause in secret_scan.trigram_query("a(bc|de)?f+gh"):
         assert any(all(t in text for t in clause) for text in ("abcfgh", "adeffgh", "affgh"))
 
@@ -113,6 +116,24 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert packing.pack_documents(docs.where("false"), path).count() == 0
 
 
+def test_packed_ids_equal_the_library():
+    path, draw = f"{FOLDER}/word_bpe_49k.json", random.Random(4)
+    library = Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(33, 0x3000) if chr(c).isalpha()]
+    texts = [f"{c}{end} a{c}{end}" for c in letters for end in ",."]
+    texts += ["".join(draw.choice("aZé İı\u0958'’s,.-09\t\n\u00a0漢😀") for _ in range(300)) for _ in range(200)]
+    for text, mine in zip(texts, packing.word_ids(texts, path)):
+        assert np.frombuffer(mine, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+@pytest.mark.parametrize("low, high", [(1, 2049), (300, 900)])
+def test_filling_plan_needs_no_more_than_best_fit(monkeypatch, low, high):
+    lengths = collections.Counter(np.random.default_rng(5).integers(low, high, 100_000).tolist())
+    needed = sum(times for times, _ in packing.filling_plan(lengths))
+    monkeypatch.setattr(packing, "fractional_fillings", lambda demand: [])
+    assert needed <= sum(times for times, _ in packing.filling_plan(lengths))
+
+
 def test_filling_plan_uses_every_piece_once_and_little_room():
     draw = np.random.default_rng(5)
     lengths = collections.Counter(np.minimum(draw.lognormal(5.5, 1.2, 40_000).astype(int) + 1, 2048).tolist())
@@ -185,6 +206,7 @@ def test_page_text_keeps_the_article_only(spark):
     assert page_text.main_text("<div><p>Only text.</div>") == "Only text."
     pages = spark.createDataFrame([(1, PAGE, "x"), (1, PAGE, "x"), (None, None, "x")], "page_id bigint, html string, text string")
     assert [r["text"] != "" for r in page_text.extract_text(pages).orderBy("page_id").collect()] == [False, True, True]
+    assert page_text.extract_text(pages.where("false")).count() == 0
 
 
 PROSE = "This sentence, like the next one, belongs to the article and is long enough to count. " * 4
@@ -199,6 +221,12 @@ PROSE = "This sentence, like the next one, belongs to the article and is long en
     (f"<body><h1>Title</h1><div><p>{PROSE}</p><p>{PROSE}</p></div><h2>More</h2><div><p>Few words.</p></div><div><a href=/>Home</a></div>",
      ["Title", PROSE, PROSE, "More", "Few words."]),
     (f'<form id="form"><header><h1>Title</h1><nav>Menu</nav></header><div class="widget"><p>{PROSE}</p></div></form>', ["Title", PROSE]),
+    (f"<main><h1>Title</h1><div><div>{PROSE}</div></div><h2>More</h2><p>Short end.</p></main>", ["Title", PROSE, "More", "Short end."]),
+    (f"<article><header><h1>Title</h1><p>Lead.</p></header><div><p>{PROSE}</p><p>{PROSE}</p></div><p>End.</p></article><div><a href=/>Next</a></div>",
+     ["Title", "Lead.", PROSE, PROSE, "End."]),
+    (f"<article><p>{PROSE}</p></article><article><p>Second, short.</p></article>", [PROSE, "Second, short."]),
+    (f"<article><p>{PROSE}<math><mi>x</mi><annotation>tex</annotation></math> <label>kept</label></p><div class=social-policy>Law.</div></article>"
+     "<div class=cookie-policy>Cookies.</div>", [PROSE + "x kept", "Law."]),
     (f'<article><h1>Title</h1><p>{PROSE}</p></article><div class="comments"><p>{PROSE * 3}</p></div>', ["Title", PROSE]),
 ])
 def test_page_text_keeps_all_of_the_article(page, expected):
