@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackhouse.functions import short_hostname
-from rackhouse.functions.text import whitespace_tokens
+from rackhouse.functions.text import host_from_label, whitespace_tokens
 from rackhouse.operators.components import connected_components
 from rackhouse.operators.partition import Partition
 from rackhouse.operators.reshape import q
@@ -154,6 +154,25 @@ def outage_impact(vms: DataFrame, nas: DataFrame, san: DataFrame) -> DataFrame:
                     F.coalesce("only_here", F.lit(0)).alias("only_here")))
 
 
+def application_recovery(vms: DataFrame, hosts: DataFrame, recovery_points: DataFrame) -> DataFrame:
+    """How far back each application has to go to be restored whole, and how many of its servers cannot be.
+
+    `hosts` are (app_id, host) of assets. A server's last backup is the latest that any VM or backup client of
+    its name has. `recovery_point` is the oldest of those, `weakest` the server it belongs to.
+    """
+    tagged = vms.select(F.explode(whitespace_tokens(q("App ID"))).alias("app_id"), server_name(q("VM Name")).alias("name"))
+    servers = (tagged.union(hosts.select("app_id", server_name(F.col("host"))))
+               .where(is_id(F.col("app_id")) & (F.col("name") != "")).distinct())
+    noted = [F.try_to_timestamp(q(c), F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz") for c in ("PPDM Backup", "Last Successful Backup")]
+    backups = (vms.select(server_name(q("VM Name")).alias("name"), F.greatest(*noted).alias("at"))
+               .union(recovery_points.select(server_name(F.col("Client")), "last_good")))
+    last = backups.where("at is not null").groupBy("name").agg(F.max("at").alias("at"))
+    oldest = F.min(F.when(F.col("at").isNotNull(), F.struct("at", "name")))
+    return (servers.join(last, "name", "left").groupBy("app_id")
+            .agg(F.count(F.lit(1)).alias("servers"), F.count_if(F.col("at").isNull()).alias("unprotected"), oldest.alias("oldest"))
+            .select("app_id", "servers", "unprotected", F.col("oldest.at").alias("recovery_point"), F.col("oldest.name").alias("weakest")))
+
+
 SOURCES = ["monitoring", "databases", "middleware", "hardware", "backup", "appliance", "storage"]
 
 
@@ -213,6 +232,14 @@ def migration_waves_job(spark: SparkSession, base_dir: str, most: int = MOST_IN_
     return migration_waves(application_move_groups(*uses).checkpoint(), ids_together(*uses), most)
 
 
+def application_recovery_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    pages = read_table(spark, base_dir, "asset_pages")
+    middleware = assets.view_fields(pages, assets.MIDDLEWARE_VIEW, "App_ID", "SS_Name")
+    hosts = (assets.view_fields(pages, assets.DB_VIEW, "App_ID", "Host.Name").toDF("app_id", "host")
+             .union(middleware.select("App_ID", host_from_label(F.col("SS_Name")))))
+    return application_recovery(inventory.vm_inventory_job(spark, base_dir), hosts, backup.client_recovery_points_job(spark, base_dir))
+
+
 def outage_impact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return outage_impact(inventory.vm_inventory_job(spark, base_dir), storage.nas_report_job(spark, base_dir),
                          storage.san_report_job(spark, base_dir))

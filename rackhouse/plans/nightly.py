@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackhouse.plans import assets, backup, inventory, storage
+from rackhouse.operators import search
+from rackhouse.plans import assets, backup, estate, inventory, storage
 from rackhouse.session import checkpoint_dir
 from rackhouse.sinks.publish import new_run_id, read_published, replace_table, sql_over_tables
 from rackhouse.sources.landing import read_table
@@ -73,12 +74,31 @@ def nightly_inventory_run(spark: SparkSession, base_dir: str, warehouse: str | N
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+def published_search(spark: SparkSession, names: DataFrame, warehouse: str, tables: list[str]) -> DataFrame:
+    """Every text column of the published tables that mentions one of `names`, and in how many rows.
+
+    The index is published beside the tables, its postings sorted by word, so that later searches with
+    `search.mentions` read a few files of it and none of the tables.
+    """
+    cells = replace_table(search.text_cells({t: read_published(spark, f"{warehouse}/{t}") for t in tables}),
+                          f"{warehouse}/search_cells", lookup_key="cell")
+    postings = replace_table(search.word_postings(cells), f"{warehouse}/search_postings", lookup_key="word")
+    return search.mentions(names, cells, postings)
+
+
 # ---- jobs over landed tables -------------------------------------------------------------
 
 def nightly_inventory_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nightly_inventory_run(spark, base_dir)
 
 
+def published_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the nightly tables and find every known server name in them."""
+    root = f"{default_warehouse(spark)}/search/{new_run_id()}"
+    tables = [row["table"] for row in nightly_inventory_run(spark, base_dir, root).collect()]
+    return published_search(spark, estate.server_reconciliation_job(spark, base_dir).select("name"), root, tables)
+
+
 def storage_analysis_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage_analysis_load(spark, read_table(spark, base_dir, "nas_master"))
 
@@ -117,6 +137,13 @@ def job_status_hourly_stream_job(spark: SparkSession, base_dir: str) -> DataFram
     return run_hourly_job_status(spark, base_dir, f"{root}/job_status_hourly", f"{root}/checkpoint")
 
 
+def failure_bursts_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients whose jobs kept failing in quick succession, found as a stream (fresh checkpoint per call)."""
+    from rackhouse.streaming.jobs import run_failure_bursts
+    root = f"{default_warehouse(spark)}/streams/{new_run_id()}"
+    return run_failure_bursts(spark, base_dir, f"{root}/failure_bursts", f"{root}/checkpoint")
+
+
 def monitor_latest_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest usable reply per resource and endpoint, upserted from a stream of monitoring replies."""
     from rackhouse.streaming.jobs import run_latest_replies

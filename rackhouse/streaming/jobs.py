@@ -1,81 +1,82 @@
-"""Streaming versions of two landing jobs: hourly backup job counts and latest monitoring replies.
+"""Jobs over landing folders read as streams: hourly backup job counts, bursts of failed jobs and latest monitoring replies.
 
-Both read a landing folder as a file stream, keep their state in Spark's state store, write
-changed rows to a keyed table by micro-batch, and resume from their checkpoint after a stop.
+All keep their state in Spark's state store and resume from their checkpoint after a stop. The two backup
+jobs run in two steps: report lines meet their report's header and become job rows, which are then grouped
+by event time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackhouse.plans.backup import job_time
-from rackhouse.sources.delimited import delimited_records
 from rackhouse.sources.landing import json_body, read_table
 from rackhouse.streaming.keyed_table import read_current, upsert_writer
 
 LINES_SCHEMA = "report_id bigint, line_no int, line string"
 MONITOR_SCHEMA = ("reply_id bigint, resource_kind string, endpoint string, resource_id string, page int, "
                   "fetched_at timestamp_ntz, status int, body string")
+LATENESS = "7 days"  # how far behind the latest time seen a row may be and still count
+ROWS_SCHEMA = "fleet string, start timestamp, Client string, Status string"
+BURST_SCHEMA = "fleet string, Client string, burst_start timestamp, burst_end timestamp, failures bigint"
 HOURLY_SCHEMA = "fleet string, window_start timestamp, Status string, jobs bigint"
 LATEST_SCHEMA = "resource_id string, endpoint string, resource_kind string, reply_id bigint, fetched_at timestamp_ntz"
 
 
-def hourly_job_status(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Backup jobs per fleet, start hour and status of parsed report rows."""
-    jobs = (rows.join(reports.where(F.col("status") == 200).select("report_id", "fleet"), "report_id")
-                .select("fleet", F.date_trunc("hour", job_time("Start Time").cast("timestamp")).alias("window_start"), "Status")
-                .where(F.col("window_start").isNotNull()))
-    return jobs.groupBy("fleet", "window_start", "Status").agg(F.count(F.lit(1)).alias("jobs"))
+def cells(line: Column) -> Column:
+    """The cells of one comma-separated line, however many; quoted ones without their quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r'(?s),("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    return F.transform(found, lambda c: F.when(c.rlike(r'(?s)^".*"$'), F.replace(F.substr(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')))
+                       .otherwise(c))
 
 
-class HourlyCounts:
-    """Hourly job counts kept in a folder, one micro-batch of report lines at a time.
+def run_job_rows(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str, lines_path: str | None = None) -> None:
+    """Add the job rows of all report lines available now to the folder `out_path`: fleet, start, Client, Status.
 
-    Lines may arrive before their report's header; they wait in `waiting` until it does. `open` holds
-    the windows that may still change. A window that ends more than `lateness_days` before the latest
-    one seen is moved to `closed`, once. Each batch reads what the one before it wrote and overwrites
-    its own folders, so a replay after a stop gives the same result.
+    Lines and headers of a report may arrive in any order. Each waits for the other in Spark's state store,
+    until reports fetched over `LATENESS` later have been seen. Rows without a readable Start Time are left out.
     """
+    reports = read_table(spark, base_dir, "backup_reports").where(F.col("status") == 200)
+    about = reports.select("report_id", "fleet", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
 
-    def __init__(self, path: str, reports: DataFrame, lateness_days: int = 7):
-        self.path, self.reports, self.lateness_days = path, reports, lateness_days
-
-    def _before(self, part: str, schema: str, batch_id: int, spark: SparkSession) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{self.path}/{part}/batch={batch_id - 1}")
-
-    def _write(self, rows: DataFrame, part: str, batch_id: int) -> DataFrame:
-        target = f"{self.path}/{part}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(target)
-        return rows.sparkSession.read.schema(rows.schema).parquet(target)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        headers = self._write(batch.where("line_no = 0").unionByName(self._before("headers", LINES_SCHEMA, batch_id, spark)),
-                              "headers", batch_id)
-        lines = batch.where("line_no > 0").unionByName(self._before("waiting", LINES_SCHEMA, batch_id, spark))
-        self._write(lines.join(headers, "report_id", "left_anti"), "waiting", batch_id)
-        rows = delimited_records(lines.unionByName(headers.dropDuplicates(["report_id"])), ["report_id"], ["Status", "Start Time"])
-        before = self._before("open", HOURLY_SCHEMA, batch_id, spark)
-        latest = before.agg(F.max("window_start")).first()[0]
-        limit = F.lit(latest).cast("timestamp") - F.make_dt_interval(F.lit(self.lateness_days))
-        closed = F.coalesce(F.col("window_start") < limit, F.lit(False))
-        self._write(before.where(closed), "closed", batch_id)
-        new = hourly_job_status(rows, self.reports).where(~closed)
-        counts = (before.where(~closed).unionByName(new).groupBy("fleet", "window_start", "Status")
-                        .agg(F.sum("jobs").alias("jobs")))
-        self._write(counts, "open", batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Every window: the closed ones and those still open after the newest batch."""
-        def batches(part: str) -> DataFrame:
-            return spark.read.schema(f"{HOURLY_SCHEMA}, batch bigint").parquet(f"{self.path}/{part}")
-
-        newest = batches("open").select("batch").union(batches("closed").select("batch")).agg(F.max("batch")).first()[0]
-        still_open = batches("open").where(F.col("batch") == F.lit(newest))
-        return batches("closed").unionByName(still_open).drop("batch")
+    def arriving(wanted: Column, name: str) -> DataFrame:
+        lines = landing_stream(spark, LINES_SCHEMA, lines_path or f"{base_dir}/backup_report_lines.parquet")
+        return (lines.where(wanted).join(about, "report_id").withWatermark("fetched_at", LATENESS)
+                     .select("report_id", "fetched_at", "fleet", cells(F.col("line")).alias(name)))
+
+    report = ["report_id", "fetched_at"]
+    headers = arriving(F.col("line_no") == 0, "names").drop("fleet").dropDuplicates(report)
+    lines = arriving((F.col("line_no") > 0) & (F.trim("line") != ""), "found")
+
+    def cell(name: str) -> Column:
+        place = F.array_position("names", F.lit(name)).cast("int")
+        return F.nullif(F.when(place > 0, F.get("found", place - 1)), F.lit(""))
+
+    rows = lines.join(headers, report).select(
+        "fleet", job_time(cell("Start Time")).cast("timestamp").alias("start"), cell("Client").alias("Client"), cell("Status").alias("Status"))
+    append_available(rows.where("start is not null"), out_path, checkpoint)
+
+
+def append_available(rows: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Run a stream over all input available now and append what it emits to a Parquet folder, each row once."""
+    (rows.writeStream.format("parquet").outputMode("append").option("path", out_path)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Jobs per fleet, hour of start and status, of a stream or a table of job rows."""
+    counts = rows.groupBy("fleet", F.window("start", "1 hour").alias("hour"), "Status").agg(F.count(F.lit(1)).alias("jobs"))
+    return counts.select("fleet", F.col("hour.start").alias("window_start"), "Status", "jobs")
+
+
+def failure_bursts(rows: DataFrame) -> DataFrame:
+    """Runs of failed or missed jobs of one client that start less than an hour apart, of a stream or a table."""
+    failed = rows.where(F.col("Status").isin("Failed", "Missed") & F.col("Client").isNotNull())
+    # Start times are whole seconds, so a gap of exactly one hour is already too long.
+    bursts = failed.groupBy("fleet", "Client", F.session_window("start", "3599 seconds 500 milliseconds").alias("burst")).agg(
+        F.min("start").alias("burst_start"), F.max("start").alias("burst_end"), F.count(F.lit(1)).alias("failures"))
+    return bursts.select("fleet", "Client", "burst_start", "burst_end", "failures")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -105,13 +106,36 @@ def landing_stream(spark: SparkSession, schema: str, path: str) -> DataFrame:
 
 def run_hourly_job_status(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                           lines_path: str | None = None) -> DataFrame:
-    """Run the hourly count over all report lines available now; return all windows counted so far."""
-    counts = HourlyCounts(out_path, read_table(spark, base_dir, "backup_reports"))
-    stream = landing_stream(spark, LINES_SCHEMA, lines_path or f"{base_dir}/backup_report_lines.parquet")
-    query = (stream.writeStream.foreachBatch(counts.write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return counts.current(spark)
+    """Run the hourly count over all report lines available now; return all windows counted so far.
+
+    A window is appended to `closed` once the watermark passes it. Those still open are counted from the job
+    rows that start after the last closed one.
+    """
+    run_job_rows(spark, base_dir, f"{out_path}/rows", f"{checkpoint}/rows", lines_path)
+    arriving = spark.readStream.schema(ROWS_SCHEMA).parquet(f"{out_path}/rows").withWatermark("start", LATENESS)
+    append_available(hourly_counts(arriving), f"{out_path}/closed", f"{checkpoint}/closed")
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_path}/closed")
+    last = closed.agg(F.max("window_start")).first()[0]
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{out_path}/rows")
+    still_open = rows if last is None else rows.where(F.date_trunc("hour", "start") > F.lit(last))
+    return closed.unionByName(hourly_counts(still_open))
+
+
+def run_failure_bursts(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
+                       lines_path: str | None = None, least: int = 3) -> DataFrame:
+    """Find bursts of at least `least` failures in all report lines available now; return all found so far.
+
+    A burst is appended to `closed` once no late row can join it any more, short ones too. A client's bursts
+    that are still open lie after its last closed one and are read from the job rows.
+    """
+    run_job_rows(spark, base_dir, f"{out_path}/rows", f"{checkpoint}/rows", lines_path)
+    arriving = spark.readStream.schema(ROWS_SCHEMA).parquet(f"{out_path}/rows").withWatermark("start", LATENESS)
+    append_available(failure_bursts(arriving), f"{out_path}/closed", f"{checkpoint}/closed")
+    closed = spark.read.schema(BURST_SCHEMA).parquet(f"{out_path}/closed")
+    last = closed.groupBy("fleet", "Client").agg(F.max("burst_end").alias("last"))
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{out_path}/rows").join(last, ["fleet", "Client"], "left")
+    found = closed.unionByName(failure_bursts(rows.where("last is null or start > last"))).where(F.col("failures") >= least)
+    return found.select("fleet", "Client", *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("burst_start", "burst_end")], "failures")
 
 
 def run_latest_replies(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,

@@ -1,5 +1,7 @@
 """Reports across all sources, on small hand-written tables with repeated rows, blanks and NULLs."""
 
+import datetime as dt
+
 from rackhouse.plans import estate
 
 VMS = "`App ID` string, Memory double, `Current Host` string, Cluster string, Datastore string"
@@ -47,3 +49,15 @@ def test_server_reconciliation(spark):
                                         "middleware": none, "hardware": none, "backup": names("bde"), "appliance": none, "storage": none})
     assert {r.name: (r.in_monitoring, r.in_databases, r.in_backup, r.in_storage, r.sources) for r in got.collect()} == {
         "web1": (True, True, False, False, 2), "bdé": (True, False, False, False, 1), "bde": (False, False, True, False, 1)}
+
+
+def test_application_recovery(spark):
+    vms = spark.createDataFrame([
+        ("A B", "Web1.corp", "2026-11-20 10:00", None), ("A", "web2", "never", None), (" ", "web2", None, "2026-11-21 09:00"),
+        ("C", "web3", "bad", ""), ("C  C", None, "2026-11-20 10:00", None), (None, "web1", None, "2026-11-19 10:00"), ("D", " .x", None, None)],
+        "`App ID` string, `VM Name` string, `PPDM Backup` string, `Last Successful Backup` string")
+    hosts = spark.createDataFrame([("A", " WEB1 "), ("B", "db1"), ("B", "db2"), ("E", "db1"), (None, "db1"), ("", "db1")], "app_id string, host string")
+    at = lambda day, hour=0: dt.datetime(2026, 11, day, hour)
+    points = spark.createDataFrame([("DB1.corp", at(20, 10)), ("db1", at(1)), ("web3", None), ("web2", at(2))], "Client string, last_good timestamp_ntz")
+    got = {r[0]: tuple(r)[1:] for r in estate.application_recovery(vms, hosts, points).collect()}
+    assert got == {"A": (2, 0, at(20, 10), "web1"), "B": (3, 1, at(20, 10), "db1"), "C": (1, 1, None, None), "E": (1, 0, at(20, 10), "db1")}

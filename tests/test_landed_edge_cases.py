@@ -74,7 +74,8 @@ def test_a_common_key_fills_several_files(spark):
 def test_lines_wait_for_a_header_that_arrives_later(spark, scratch):
     schema = "report_id bigint, line_no int, line string"
     stream, out, checkpoint = (os.path.join(scratch, name) for name in ("lines", "out", "checkpoint"))
-    spark.createDataFrame([(1, "image", 200)], "report_id bigint, fleet string, status int").write.parquet(f"{scratch}/backup_reports.parquet")
+    (spark.createDataFrame([(1, "image", 200)], "report_id bigint, fleet string, status int")
+     .withColumn("fetched_at", F.lit("2026-11-30 02:00:00").cast("timestamp_ntz")).write.parquet(f"{scratch}/backup_reports.parquet"))
 
     def land(*lines):  # made-up report lines
         spark.createDataFrame([(1, *line) for line in lines], schema).coalesce(1).write.mode("append").parquet(stream)
