@@ -1,104 +1,128 @@
 """Language-model scoring from a log-frequency Bloom filter of quantised word-pair counts.
 
-Word and word-pair counts are Spark aggregates over all training texts. Every pair goes into a Bloom
-filter, entered once for each power of two that its count reaches, so repeated membership probes recover
-the quantised count. The filter has as many segments as the distinct pairs need. Up to HELD segments are
-broadcast at a time, and texts are read once for each such part, so memory stays bounded however large the
-corpus is. Counts of frequent words are broadcast too; those of all other words are joined to the texts
-that need them.
-
-Probabilities back off: a pair in the filter has its discounted relative frequency, any other word the
-add-one word probability times what its predecessor's pairs leave over. What these pairs take from the
-word probabilities is summed with the least possible count for words that are not broadcast.
+One pass over the training texts counts words and word pairs. Both are dealt by hash into as many parts as
+the texts need. A part keeps exact word counts and a Bloom filter, in which every pair is entered once for
+each power of two that its count reaches, so that repeated membership probes recover the quantised count.
+
+Texts to score are also read once. Each task turns a few megabytes of them into word numbers and asks every
+part for the words and pairs it holds, each only once. The answers come back to the numbered texts, which
+are then scored. No part, chunk or answer grows with the corpus, and nothing of it passes the driver.
+
+The probability of a word after another is (pair + weight * plain) / (before + weight): `pair` is the pair's
+count from the filter, `before` that of the first word, `plain` the word's add-one probability, and `weight`
+grows a little more slowly than `before`. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackhouse.llm.mixing import mix
 from rackhouse.session import checkpoint_dir
 
-WORD_SHARE = 1 << 19   # words with a larger share of the corpus than 1 in this are broadcast
-SEGMENTS = 128         # the filter has at least so many segments, each built by one task
-SEGMENT_BITS = 1 << 20
-SEGMENT_PAIRS = 40_000 # distinct pairs for which another segment is added
-HELD = 1024            # segments broadcast together: 128 MB
+PART_BYTES = 2 << 20    # training text for which another part is added
+FEWEST_PARTS = 128
+CHUNK_BYTES = 16 << 20  # text that a task numbers together; a longer text is a chunk of its own
+ROWS_AT_A_TIME = 500    # texts that are Python objects at once
+CHUNKS_IN_FILE = 4
+ENTRY_BITS = 20         # bits of the filter for each level that a pair reaches
+LEAST_BYTES = 256       # of a filter, as probes into a tiny one would often meet
 PROBES = 8
-DISCOUNT = 0.75
-END = b" "             # closes every text; no word holds a space
-BLOCK = 300_000        # tokens handled together in a task
-FLUSH = 300_000        # distinct words counted before they are sent on
+PRIOR, SPREAD = 2, 0.9  # weight of the plain word probability: PRIOR * occurrences of the word before ** SPREAD
+END = b" "              # closes every text; no word holds a space
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """The rows written to the checkpoint folder, compressed, and read again."""
     path = f"{checkpoint_dir(frame.sparkSession)}/word-pairs-{uuid.uuid4()}"
-    frame.write.option("compression", "zstd").parquet(path)
+    frame.write.option("compression", "zstd").option("maxRecordsPerFile", CHUNKS_IN_FILE * FEWEST_PARTS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case, then the end mark."""
-    return [*(text or b"").lower().split(), END]
+class _WordNumbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
 
+def chunks(batches, column: int = 0) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of whole rows: (slices of the batches, hash of each distinct word, word number of each token, tokens per row).
 
-def blocks(batches, column: int = 0) -> Iterator[tuple[pa.RecordBatch, int, int, list[bytes], np.ndarray]]:
-    """Runs of rows with about BLOCK tokens: (batch, first row, end row, tokens, where each row starts)."""
+    Words stand between ASCII white space, with A-Z in lower case; an end mark follows the last one. A null
+    text has only that mark.
+    """
+    def closed():
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        return rows, hashes, np.concatenate(tokens), np.array(sizes)
+
+    rows, tokens, sizes, held, numbers = [], [], [], 0, _WordNumbers()
     for batch in batches:
-        first, tokens, starts = 0, [], []
-        for row, text in enumerate(batch.column(column).to_pylist()):
-            starts.append(len(tokens))
-            tokens += words_of(text)
-            if len(tokens) >= BLOCK or row == batch.num_rows - 1:
-                yield batch, first, row + 1, tokens, np.array(starts)
-                first, tokens, starts = row + 1, [], []
+        for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            part, first = batch.slice(at, ROWS_AT_A_TIME), 0
+            for row, text in enumerate(part.column(column)):
+                words = (text.as_py() or b"").lower().split()
+                words.append(END)
+                tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                sizes.append(len(words))
+                held += 1 + len(text.as_buffer() or b"")
+                if held >= CHUNK_BYTES:
+                    rows.append(part.slice(first, row + 1 - first))
+                    yield closed()
+                    rows, tokens, sizes, held, numbers, first = [], [], [], 0, _WordNumbers(), row + 1
+            if first < part.num_rows:
+                rows.append(part.slice(first))
+    if rows:
+        yield closed()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences (n) of every word and of the end mark in a table with one text column of bytes."""
-    def count(batches):
-        found = Counter()
-        table = lambda: pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
-        for *_, tokens, _ in blocks(batches):
-            found.update(tokens)
-            if len(found) > FLUSH:
-                yield table()
-                found.clear()
-        yield table()
+def pair_keys(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each token and the one before it; an end mark stands before every text."""
+    return mix(mix(hashes)[np.roll(tokens, 1)] + hashes[tokens])  # the last token of a chunk is an end mark
+
 
-    return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def borders(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part starts among sorted keys, then their number. The upper half of a key tells its part."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1).astype(np.uint64))
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """64-bit hashes of words, equal to those of Spark's xxhash64."""
-    return np.fromiter((xxhash.xxh64_intdigest(word, 42) for word in words), np.uint64, len(words))
+def cut(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The bytes of `values` between every two neighbours in `at`, as one binary value each."""
+    width = values.nbytes // max(len(values), 1)
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * width).astype(np.int32)), pa.py_buffer(values.tobytes())])
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """36 bits of the first word's hash, then 28 of the second's."""
-    return (first >> np.uint64(28) << np.uint64(28) | second >> np.uint64(36)).view(np.int64)
+def joined(column, kind) -> np.ndarray:
+    """All binary values of a column as one array of numbers."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def looked_up(tokens: list[bytes], index: dict[bytes, int], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token its place among the frequent words (-1 for others), that of the token before, and the pair's key."""
-    ids = np.fromiter(map(index.get, tokens, repeat(-1)), np.int64, len(tokens))
-    own, rare = keys[ids], np.flatnonzero(ids < 0)
-    own[rare] = word_keys([tokens[i] for i in rare.tolist()])
-    return ids, np.roll(ids, 1), pair_keys(np.roll(own, 1), own)  # the last token is an end mark, as before any text
+def short(keys: np.ndarray) -> np.ndarray:
+    """The lower six bytes of each key, enough within a part."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def long(column) -> np.ndarray:
+    """The keys that `short` cut."""
+    found = joined(column, np.uint8).reshape(-1, 6)
+    return np.pad(found, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys, first = np.unique(keys[order], return_index=True)
+    return keys, np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
@@ -107,51 +131,48 @@ def quantised(counts: np.ndarray) -> np.ndarray:
 
 
 def restored(levels: np.ndarray) -> np.ndarray:
-    """The count that stands for each level: the geometric middle of its whole numbers."""
+    """The count that stands for each level: the geometric middle of its whole numbers, and 0 for level 0."""
     low = 2.0 ** (levels - 1)
-    return np.sqrt(low * np.maximum(2 * low - 1, low))
+    return np.where(levels > 0, np.sqrt(low * np.maximum(2 * low - 1, low)), 0.0)
 
 
-def bit_places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """The filter's bits, within a key's segment, that stand for `key reached level`."""
+def bit_places(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """The bits, in a filter of `size` bits, that stand for `key reached level`."""
     one, two = mix(keys, 2 * level), mix(keys, 2 * level + 1) | np.uint64(1)
     for i in range(PROBES):
-        yield ((one + np.uint64(i) * two) >> np.uint64(44)).astype(np.int64)
-
-
-def segment_of(keys: np.ndarray, segments: int = SEGMENTS) -> np.ndarray:
-    return (mix(keys, 1000) % np.uint64(segments)).astype(np.int64)
-
-
-def filter_levels(bits: np.ndarray, keys: np.ndarray, most: int, segment: np.ndarray | None = None) -> np.ndarray:
-    """Level of each key by membership probes: the last level up to which all bits are set.
-
-    `segment` tells where in `bits` each key's segment is; without it, `bits` holds all SEGMENTS.
-    """
-    segment = segment_of(keys) if segment is None else segment
-    levels, alive, base = np.zeros(len(keys), np.int64), np.arange(len(keys)), segment * SEGMENT_BITS
-    for level in range(1, most + 1):
-        one, two = mix(keys[alive], 2 * level), mix(keys[alive], 2 * level + 1) | np.uint64(1)
-        for i in range(PROBES):
-            at = base[alive] + ((one + np.uint64(i) * two) >> np.uint64(44)).astype(np.int64)
-            held = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            alive, one, two = alive[held], one[held], two[held]
-        if not len(alive):
-            break
+        yield (((one + np.uint64(i) * two) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+
+
+def filter_of(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A Bloom filter (bytes) that holds each key once for every level up to its own."""
+    bits = np.zeros(8 * (LEAST_BYTES + ENTRY_BITS * int(levels.sum()) // 8), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for places in bit_places(keys[levels >= level], level, len(bits)):
+            bits[places] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def filter_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Level of each key by membership probes: the last level up to which all its bits are set."""
+    levels, alive, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+    while len(alive) and level < 64:
+        level += 1
+        held = np.ones(len(alive), bool)
+        for at in bit_places(keys[alive], level, 8 * len(bits)):
+            held &= (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        alive = alive[held]
         levels[alive] = level
     return levels
 
 
 @dataclass
 class WordPairModel:
-    """Corpus counts for scoring. `tables` is broadcast; `words` and the filter's `built` segments stay in Spark."""
+    """Corpus counts for scoring. `built` has a row for each part: its words, their counts and its filter."""
 
-    words: DataFrame
+    built: DataFrame
+    parts: int
     tokens: int
     distinct: int
-    tables: Broadcast
-    built: DataFrame
-    segments: int
 
     @property
     def unit(self) -> int:
@@ -161,163 +182,105 @@ class WordPairModel:
 
 def learn(texts: DataFrame) -> WordPairModel:
     """Count a table with one text column and build the filter. No rows give a model without words."""
-    spark = texts.sparkSession
-    checkpoint_dir(spark)
-    texts = texts.select(F.col(texts.columns[0]).cast("binary"))
-    words = stored(count_words(texts))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens, unit = total["tokens"], total["tokens"] + total["distinct"] + 1
-    is_frequent = (F.col("n") >= tokens / WORD_SHARE) | (F.col("word") == F.lit(END))  # at most WORD_SHARE words and the end mark
-    frequent = words.where(is_frequent).orderBy("word").toArrow()
-    found = frequent.column("word").to_pylist()
-    index = {word: i for i, word in enumerate(found)}
-    # One more entry, which place -1 reads, stands for all other words.
-    keys, counts = np.append(word_keys(found), np.uint64(0)), np.append(frequent.column("n").to_numpy(), 1).astype(np.float64)
-    known = spark.sparkContext.broadcast((index, keys, counts))
-
-    def count_pairs(batches):
-        index, keys, _ = known.value
-        gathered, size = [], 0
-
-        def table():
-            pairs, n = np.unique(np.concatenate(gathered), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
-
-        for *_, tokens, _ in blocks(batches):
-            gathered.append(looked_up(tokens, index, keys)[2])
-            size += len(tokens)
-            if size > 4_000_000:
-                yield table()
-                gathered, size = [], 0
-        if gathered:
-            yield table()
-
-    pairs = stored(texts.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")))
-
-    def followers(batches):
-        """Per first word the number of different words after it, and the sum of their word probabilities."""
-        _, keys, counts = known.value
-        seconds = keys[:-1] >> np.uint64(36)
-        order = np.argsort(seconds)
-        seconds, plain = np.append(seconds[order], np.uint64(1 << 28)), (np.append(counts[:-1][order], 1) + 1) / unit
-        gathered, size = [], 0
-
-        def table():
-            pair = np.concatenate(gathered).view(np.uint64)
-            second = pair & np.uint64((1 << 28) - 1)
-            at = np.searchsorted(seconds, second)
-            firsts, owner, n = np.unique(pair >> np.uint64(28), return_inverse=True, return_counts=True)
-            taken = np.bincount(owner, np.where(seconds[at] == second, plain[at], 2 / unit))
-            return pa.RecordBatch.from_arrays([pa.array(firsts.view(np.int64)), pa.array(n), pa.array(taken)], names=["first", "after", "plain"])
+    texts = texts.select(F.col(texts.columns[0]).cast("binary").alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(FEWEST_PARTS, -(-size // PART_BYTES))
 
-        for batch in batches:
-            gathered.append(batch.column(0).to_numpy())
-            size += batch.num_rows
-            if size > 4_000_000:
-                yield table()
-                gathered, size = [], 0
-        if size:
-            yield table()
-
-    sums = (pairs.select("pair").mapInArrow(followers, "first bigint, after bigint, plain double").groupBy("first")
-            .agg(F.sum("after").alias("after"), F.sum("plain").alias("plain")))
-    left = F.least(F.lit(1.0), DISCOUNT * F.col("after") / F.col("n")) / F.greatest(F.lit(0.01), 1 - F.col("plain"))
-    words = stored(words.withColumn("first", F.shiftrightunsigned(F.xxhash64("word"), 28)).join(sums, "first", "left")
-                   .select("word", "n", F.coalesce(F.log10(left), F.lit(0.0)).alias("back_off")))
-    back_off = np.append(words.where(is_frequent).orderBy("word").select("back_off").toArrow().column(0).to_numpy(), 0.0)
-    segments = max(SEGMENTS, -(-pairs.count() // SEGMENT_PAIRS))
+    def count(batches):
+        for _, hashes, tokens, _ in chunks(batches):
+            order = np.argsort(hashes)
+            pairs, n = np.unique(pair_keys(hashes, tokens), return_counts=True)
+            of_words, of_pairs = borders(hashes[order], parts), borders(pairs, parts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(parts)), cut(hashes[order], of_words), cut(np.bincount(tokens)[order], of_words),
+                cut(short(pairs), of_pairs), cut(n.astype(np.uint32), of_pairs)], names=["part", "words", "n", "pairs", "pair_n"])
 
     def build(key, group):
-        bits, keys = np.zeros(SEGMENT_BITS, bool), group.column("pair").to_numpy()
-        levels = quantised(group.column("n").to_numpy())
-        for level in range(1, int(levels.max()) + 1):
-            for places in bit_places(keys[levels >= level], level):
-                bits[places] = True
-        return pa.table({"segment": [key[0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()],
-                         "most": pa.array([levels.max()], pa.int64())})
-
-    def add_segment(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment_of(batch.column(0).to_numpy(), segments))],
-                                             names=["pair", "n", "segment"])
+        words, n = summed(joined(group["words"], np.uint64), joined(group["n"], np.int64))
+        pairs, pair_n = summed(long(group["pairs"]), joined(group["pair_n"], np.uint32).astype(np.int64))
+        return pa.table({"part": [key[0].as_py()], "words": [words.tobytes()], "n": [n.tobytes()],
+                         "bits": [filter_of(pairs, quantised(pair_n)).tobytes()], "tokens": [int(n.sum())], "distinct": [len(words)]})
+
+    built = stored(texts.mapInArrow(count, "part bigint, words binary, n binary, pairs binary, pair_n binary").groupBy("part")
+                   .applyInArrow(build, "part bigint, words binary, n binary, bits binary, tokens bigint, distinct bigint"))
+    total = built.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct"))).first()
+    return WordPairModel(built, parts, total["tokens"], total["distinct"])
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """A row for each chunk of texts: ids, tokens per text, distinct words and the word number of each token."""
+    def number(batches):
+        task = TaskContext.get().partitionId() << 32
+        for i, (slices, hashes, tokens, sizes) in enumerate(chunks(batches, 1)):
+            ids = pa.chunked_array([part.column(0) for part in slices]).combine_chunks()
+            yield pa.RecordBatch.from_arrays([
+                pa.array([task + i]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([sizes.tobytes()]),
+                pa.array([hashes.tobytes()]), pa.array([tokens.tobytes()]), pa.array([len(tokens)])],
+                names=["chunk", "ids", "sizes", "words", "tokens", "n_tokens"])
 
-    built = stored(pairs.mapInArrow(add_segment, "pair bigint, n bigint, segment bigint").groupBy("segment")
-                   .applyInArrow(build, "segment bigint, bits binary, most bigint"))
-    return WordPairModel(words, tokens, total["distinct"], spark.sparkContext.broadcast((index, keys, counts, back_off)), built, segments)
+    kind = rows.schema["id"].dataType.simpleString()
+    return stored(rows.mapInArrow(number, f"chunk bigint, ids array<{kind}>, sizes binary, words binary, tokens binary, n_tokens bigint"))
 
 
-def _score_part(rows: DataFrame, model: WordPairModel, low: int) -> DataFrame:
-    """Sums over those tokens of each row whose pair belongs to the HELD segments from `low` on.
+def _answers(numbered: DataFrame, model: WordPairModel) -> DataFrame:
+    """For each chunk and part the counts of the chunk's words and the levels of its pairs, in the order of their keys."""
+    parts = model.parts
+    # Where more is scored than was learned, several tasks share the questions to a part.
+    shares = 1 + (numbered.agg(F.sum("n_tokens")).first()[0] or 0) // max(model.tokens, parts * PART_BYTES // 8)
 
-    `rare` lists the tokens whose words are not broadcast, with what to add for them as `own + 3 * lead`.
-    `own` is 1 for the word's probability and 2 for the same in base_score only; `lead` is 1 for the word's
-    back-off and 1 + level for a pair of that level which it leads. Both are 0 for pairs of other parts.
-    """
-    high = min(low + HELD, model.segments)
-    bits, most = np.zeros((high - low) * SEGMENT_BITS // 8, np.uint8), 0
-    for row in model.built.where(F.col("segment").between(low, high - 1)).toLocalIterator():
-        at = (row["segment"] - low) * SEGMENT_BITS // 8
-        bits[at:at + SEGMENT_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-        most = max(most, row["most"])
-    tables, held_bits, segments, unit = model.tables, rows.sparkSession.sparkContext.broadcast(bits), model.segments, model.unit
-    id_type = rows.schema["id"].dataType.simpleString()
-
-    def score(batches):
-        (index, keys, counts, back_off), bits = tables.value, held_bits.value
-        for batch, first, stop, tokens, starts in blocks(batches, 2):
-            ids, before, pairs = looked_up(tokens, index, keys)
-            segment = segment_of(pairs, segments)
-            here = (segment >= low) & (segment < high)
-            levels = np.zeros(len(tokens), np.int64)
-            levels[here] = filter_levels(bits, pairs[here], most, segment[here] - low)
-            known, led, held = ids >= 0, before >= 0, levels > 0
-            base = np.where(known & here, np.log10((counts[ids] + 1) / unit), 0.0)
-            full = np.where(here, base + back_off[before], 0.0)
-            lead = counts[before[held]]
-            full[held] = np.where(led[held], np.log10((np.minimum(restored(levels[held]), lead) - DISCOUNT) / lead), 0.0)
-            role = np.where(here, 1 + held, 0) + 3 * np.roll(np.where(here, 1 + levels, 0), -1)
-            rare = np.flatnonzero(~known & (role > 0))
-            offsets = np.searchsorted(rare, np.append(starts, len(tokens))).astype(np.int32)
-            words = pa.array([tokens[i] for i in rare.tolist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(i).slice(first, stop - first) for i in (0, 1)),
-                *(pa.array(np.add.reduceat(a.astype(np.int64), starts)) for a in (here, known & here)),
-                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(full, starts)),
-                pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([words, pa.array(role[rare].astype(np.int32))], ["word", "role"])),
-            ], names=["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = stored(rows.mapInArrow(score, f"row bigint, id {id_type}, n_tokens bigint, n_known bigint, base_score double, "
-                                           "score double, rare array<struct<word:binary,role:int>>"))
-    held_bits.unpersist()
-    return scored
+    def ask(batches):
+        for batch in batches:
+            for chunk, words, tokens in zip(*(batch.column(i) for i in range(3))):
+                hashes, tokens = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(tokens.as_buffer(), np.int32)
+                keys, pairs = np.sort(hashes), np.unique(pair_keys(hashes, tokens))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.arange(parts)), pa.array(np.full(parts, chunk.as_py() % shares)), pa.array(np.full(parts, chunk.as_py())),
+                    cut(keys, borders(keys, parts)), cut(short(pairs), borders(pairs, parts))], names=["part", "share", "chunk", "words", "pairs"])
+
+    def answer(held, asked):
+        words, pairs = joined(asked["words"], np.uint64), long(asked["pairs"])
+        counts, levels = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8)
+        if held.num_rows:
+            known, n = joined(held["words"], np.uint64), joined(held["n"], np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                counts = np.where(known[at] == words, n[at], 0)
+            levels = filter_levels(joined(held["bits"], np.uint8), pairs)
+        ends = [np.cumsum([0, *map(len, asked[c].to_pylist())]) // width for c, width in (("words", 8), ("pairs", 6))]
+        return pa.table([asked["chunk"], asked["part"], cut(counts, ends[0]), cut(levels, ends[1])], names=["chunk", "part", "n", "levels"])
+
+    asked = numbered.select("chunk", "words", "tokens").mapInArrow(ask, "part bigint, share bigint, chunk bigint, words binary, pairs binary")
+    held = model.built.select("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))).alias("share"), "words", "n", "bits")
+    return (held.groupBy("part", "share").cogroup(asked.groupBy("part", "share"))
+            .applyInArrow(answer, "chunk bigint, part bigint, n binary, levels binary"))
 
 
 def score_texts(docs: DataFrame, model: WordPairModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id, n_tokens, n_known, base_score and score (log10 probabilities) for each row.
 
     A null text counts as empty: it still has its end mark. Rows with repeated or null ids are scored
-    each on their own; other columns are ignored.
+    each on their own; other columns are ignored. An empty table gives no rows.
     """
-    checkpoint_dir(docs.sparkSession)
-    sums = ("n_tokens", "n_known", "base_score", "score")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary"))
-    if model.segments > HELD:
-        rows = stored(rows)  # every part must see the same row numbers
-    parts = [_score_part(rows, model, low) for low in range(0, model.segments, HELD)]
-    scored = reduce(DataFrame.union, parts)
-    # Words outside the broadcast tables: each is rarer than its share, so no key of this join is hot.
-    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(model.words, "word", "left")
-    if len(parts) > 1:
-        scored = scored.groupBy("row").agg(F.first("id").alias("id"), *(F.sum(c).alias(c) for c in sums))
-    own, lead, n = F.col("role") % 3, F.floor(F.col("role") / 3), F.coalesce("n", F.lit(1))
-    plain, low = F.log10((F.coalesce("n", F.lit(0)) + 1) / model.unit), F.pow(F.lit(2.0), lead - 2)
-    pair = F.log10((F.least(F.sqrt(low * F.greatest(2 * low - 1, low)), n) - DISCOUNT) / n)
-    led = F.when(lead == 1, F.coalesce("back_off", F.lit(0.0))).when(lead > 1, pair).otherwise(0.0)
-    rare = rare.groupBy("row").agg(F.sum(F.when(own > 0, plain)).alias("more_base_score"),
-                                   F.sum(F.when(own == 1, plain).otherwise(0.0) + led).alias("more_score"),
-                                   F.count(F.when(own > 0, F.col("n"))).alias("more_n_known"), F.lit(0).alias("more_n_tokens"))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), *((F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums))
+    numbered, unit = _numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary"))), model.unit
+
+    def score(texts, answers):
+        answers = answers.sort_by("part")
+        hashes, tokens = joined(texts["words"], np.uint64), joined(texts["tokens"], np.int32)
+        counts = np.empty(len(hashes))
+        counts[np.argsort(hashes)] = joined(answers["n"], np.int64)
+        _, place = np.unique(pair_keys(hashes, tokens), return_inverse=True)
+        after, before = counts[tokens], counts[np.roll(tokens, 1)]
+        pair = np.minimum(restored(np.arange(65))[joined(answers["levels"], np.uint8)][place], np.minimum(after, before))
+        plain, weight = (after + 1) / unit, PRIOR * np.maximum(before, 1) ** SPREAD
+        sizes = joined(texts["sizes"], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(a, starts) for a in (
+            (after > 0).astype(np.int64), np.log10(plain), np.log10((pair + weight * plain) / (before + weight)))]
+        return pa.table([texts["ids"].combine_chunks().flatten(), sizes, *sums], names=[id_col, "n_tokens", "n_known", "base_score", "score"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (numbered.groupBy("chunk").cogroup(_answers(numbered, model).groupBy("chunk"))
+            .applyInArrow(score, f"`{id_col}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double"))
 
 
 def in_fold(id_col: Column, folds: int, fold: int) -> Column:
@@ -330,6 +293,5 @@ def language_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 7, 2)
     model = learn(docs.where(~held_out).select("text"))
-    scored = score_texts(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

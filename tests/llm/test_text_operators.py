@@ -8,7 +8,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -162,33 +164,58 @@ def test_word_probabilities_match_plain_counts(docs):
     assert language_model.score_texts(docs, language_model.learn(docs.where("false").select("text"))).count() == len(rows)
 
 
-def test_pairs_of_rare_words_count_in_every_part_of_the_filter(spark, monkeypatch):
+def test_scores_match_exact_pair_counts(spark, monkeypatch):
     draw = random.Random(2)
-    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(60)) for _ in range(100)]
+    texts = [" ".join(f"w{int(3000 * draw.random() ** 3)}" for _ in range(60)) for _ in range(100)]
     docs = spark.createDataFrame(list(enumerate(texts + [" ".join(t.split()[::-1]) for t in texts])), "doc_id bigint, text string")
-    scores = []
-    for share, held in ((1 << 19, 1024), (4, 1024), (4, 50)):
-        monkeypatch.setattr(language_model, "WORD_SHARE", share)
-        monkeypatch.setattr(language_model, "HELD", held, raising=False)
-        model = language_model.learn(docs.where("doc_id < 100").select("text"))
+    words = [[" ", *t.split(), " "] for t in texts]
+    single = collections.Counter(w for t in words for w in t[1:])
+    pairs = collections.Counter(p for t in words for p in zip(t, t[1:]))
+    unit = sum(single.values()) + len(single) + 1
+
+    def plain_score(text):
+        total, known = 0, [" ", *text.split(), " "]
+        for a, b in zip(known, known[1:]):
+            low = 2 ** (pairs[a, b].bit_length() - 1) if pairs[a, b] else 0
+            seen = min(math.sqrt(low * max(2 * low - 1, low)), single[a], single[b])
+            weight = language_model.PRIOR * single[a] ** language_model.SPREAD
+            total += math.log10((seen + weight * (single[b] + 1) / unit) / (single[a] + weight))
+        return total
+
+    for parts in (1, 128, 1000):
+        monkeypatch.setattr(language_model, "FEWEST_PARTS", parts)
+        model = language_model.learn(docs.where("doc_id < 100").select("text").repartition(3))
         rows = language_model.score_texts(docs, model).orderBy("doc_id").collect()
         assert all(r["n_tokens"] == r["n_known"] == 61 for r in rows)
-        scores.append([r["score"] for r in rows])
-        assert all(seen > turned + 60 for seen, turned in zip(scores[-1][:100], scores[-1][100:]))
-    assert scores[1] == pytest.approx(scores[0], rel=0.01) and scores[2] == pytest.approx(scores[1])
+        scores = [r["score"] for r in rows]
+        assert all(seen > turned + 60 for seen, turned in zip(scores[:100], scores[100:]))
+        # A probe may find a pair that never occurred, or a level too many, once in thousands of pairs.
+        expected = [plain_score(t) for t in texts + [" ".join(t.split()[::-1]) for t in texts]]
+        assert np.mean(np.isclose(scores, expected)) > 0.95
+        assert sum(scores) == pytest.approx(sum(expected), rel=0.001)
+
+
+def test_chunks_number_words_of_whole_rows(monkeypatch):
+    texts = [None, b"", b"B a b", b"a " * 50, b"c", None, b"a\x0bc"] * 3
+    monkeypatch.setattr(language_model, "ROWS_AT_A_TIME", 4)
+    for size in (1, 20, 60, 10_000):
+        monkeypatch.setattr(language_model, "CHUNK_BYTES", size)
+        found, rows = [], 0
+        for slices, hashes, tokens, sizes in language_model.chunks([pa.record_batch([pa.array(texts[:9])], ["t"]), pa.record_batch([pa.array(texts[9:])], ["t"])]):
+            assert len(set(hashes.tolist())) == len(hashes) == tokens.max() + 1
+            assert sum(s.num_rows for s in slices) == len(sizes) and sizes.sum() == len(tokens)
+            found += hashes[tokens].tolist()
+            rows += len(sizes)
+        assert rows == len(texts)
+        assert found == [xxhash.xxh3_64_intdigest(w) for t in texts for w in [*(t or b"").lower().split(), b" "]]
 
 
 def test_pair_filter_recovers_levels():
-    keys = np.arange(1, 20_001, dtype=np.int64) * 977
+    keys = np.arange(1, 20_001, dtype=np.uint64) * np.uint64(977)
     levels = np.arange(20_000) % 5 + 1
-    bits = np.zeros(language_model.SEGMENTS * language_model.SEGMENT_BITS, bool)
-    for level in range(1, 6):
-        reached = keys[levels >= level]
-        for places in language_model.bit_places(reached, level):
-            bits[language_model.segment_of(reached) * language_model.SEGMENT_BITS + places] = True
-    packed = np.packbits(bits, bitorder="little")
-    assert (language_model.filter_levels(packed, keys, 5) == levels).mean() > 0.999
-    assert (language_model.filter_levels(packed, keys + 1, 5) == 0).mean() > 0.999
+    bits = language_model.filter_of(keys, levels)
+    assert (language_model.filter_levels(bits, keys) == levels).mean() > 0.999
+    assert (language_model.filter_levels(bits, keys + np.uint64(1)) == 0).mean() > 0.999
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="<p>no</p>";</script></head><body>
