@@ -92,7 +92,11 @@ def pair_keys(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def borders(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part starts among sorted keys, then their number. The upper half of a key tells its part."""
+    """Where each part starts among sorted keys, then their number.
+
+    The upper half of a key tells its part. The lower half is enough to tell pairs apart there: a part holds
+    less than one in 10,000 of its values.
+    """
     return np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1).astype(np.uint64))
 
 
@@ -107,15 +111,13 @@ def joined(column, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def short(keys: np.ndarray) -> np.ndarray:
-    """The lower six bytes of each key, enough within a part."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+def planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes of 32-bit numbers, then all second ones and so on, which compresses small numbers well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def long(column) -> np.ndarray:
-    """The keys that `short` cut."""
-    found = joined(column, np.uint8).reshape(-1, 6)
-    return np.pad(found, ((0, 0), (0, 2))).view("<u8").ravel()
+def from_planes(data: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,12 +194,12 @@ def learn(texts: DataFrame) -> WordPairModel:
             pairs, n = np.unique(pair_keys(hashes, tokens), return_counts=True)
             of_words, of_pairs = borders(hashes[order], parts), borders(pairs, parts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(parts)), cut(hashes[order], of_words), cut(np.bincount(tokens)[order], of_words),
-                cut(short(pairs), of_pairs), cut(n.astype(np.uint32), of_pairs)], names=["part", "words", "n", "pairs", "pair_n"])
+                pa.array(np.arange(parts)), cut(hashes[order], of_words), cut(np.bincount(tokens)[order].astype(np.uint32), of_words),
+                cut(pairs.astype(np.uint32), of_pairs), cut(n.astype(np.uint32), of_pairs)], names=["part", "words", "n", "pairs", "pair_n"])
 
     def build(key, group):
-        words, n = summed(joined(group["words"], np.uint64), joined(group["n"], np.int64))
-        pairs, pair_n = summed(long(group["pairs"]), joined(group["pair_n"], np.uint32).astype(np.int64))
+        words, n = summed(joined(group["words"], np.uint64), joined(group["n"], np.uint32).astype(np.int64))
+        pairs, pair_n = summed(joined(group["pairs"], np.uint32), joined(group["pair_n"], np.uint32).astype(np.int64))
         return pa.table({"part": [key[0].as_py()], "words": [words.tobytes()], "n": [n.tobytes()],
                          "bits": [filter_of(pairs, quantised(pair_n)).tobytes()], "tokens": [int(n.sum())], "distinct": [len(words)]})
 
@@ -215,7 +217,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
             ids = pa.chunked_array([part.column(0) for part in slices]).combine_chunks()
             yield pa.RecordBatch.from_arrays([
                 pa.array([task + i]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([sizes.tobytes()]),
-                pa.array([hashes.tobytes()]), pa.array([tokens.tobytes()]), pa.array([len(tokens)])],
+                pa.array([hashes.tobytes()]), pa.array([planes(tokens)]), pa.array([len(tokens)])],
                 names=["chunk", "ids", "sizes", "words", "tokens", "n_tokens"])
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -231,14 +233,14 @@ def _answers(numbered: DataFrame, model: WordPairModel) -> DataFrame:
     def ask(batches):
         for batch in batches:
             for chunk, words, tokens in zip(*(batch.column(i) for i in range(3))):
-                hashes, tokens = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(tokens.as_buffer(), np.int32)
+                hashes, tokens = np.frombuffer(words.as_buffer(), np.uint64), from_planes(tokens)
                 keys, pairs = np.sort(hashes), np.unique(pair_keys(hashes, tokens))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(parts)), pa.array(np.full(parts, chunk.as_py() % shares)), pa.array(np.full(parts, chunk.as_py())),
-                    cut(keys, borders(keys, parts)), cut(short(pairs), borders(pairs, parts))], names=["part", "share", "chunk", "words", "pairs"])
+                    cut(keys, borders(keys, parts)), cut(pairs.astype(np.uint32), borders(pairs, parts))], names=["part", "share", "chunk", "words", "pairs"])
 
     def answer(held, asked):
-        words, pairs = joined(asked["words"], np.uint64), long(asked["pairs"])
+        words, pairs = joined(asked["words"], np.uint64), joined(asked["pairs"], np.uint32)
         counts, levels = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8)
         if held.num_rows:
             known, n = joined(held["words"], np.uint64), joined(held["n"], np.int64)
@@ -246,7 +248,7 @@ def _answers(numbered: DataFrame, model: WordPairModel) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 counts = np.where(known[at] == words, n[at], 0)
             levels = filter_levels(joined(held["bits"], np.uint8), pairs)
-        ends = [np.cumsum([0, *map(len, asked[c].to_pylist())]) // width for c, width in (("words", 8), ("pairs", 6))]
+        ends = [np.cumsum([0, *map(len, asked[c].to_pylist())]) // width for c, width in (("words", 8), ("pairs", 4))]
         return pa.table([asked["chunk"], asked["part"], cut(counts, ends[0]), cut(levels, ends[1])], names=["chunk", "part", "n", "levels"])
 
     asked = numbered.select("chunk", "words", "tokens").mapInArrow(ask, "part bigint, share bigint, chunk bigint, words binary, pairs binary")
@@ -265,7 +267,7 @@ def score_texts(docs: DataFrame, model: WordPairModel, id_col: str = "doc_id", t
 
     def score(texts, answers):
         answers = answers.sort_by("part")
-        hashes, tokens = joined(texts["words"], np.uint64), joined(texts["tokens"], np.int32)
+        hashes, tokens = joined(texts["words"], np.uint64), from_planes(texts["tokens"][0])
         counts = np.empty(len(hashes))
         counts[np.argsort(hashes)] = joined(answers["n"], np.int64)
         _, place = np.unique(pair_keys(hashes, tokens), return_inverse=True)
