@@ -111,13 +111,15 @@ def joined(column, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """All lowest bytes of 32-bit numbers, then all second ones and so on, which compresses small numbers well."""
-    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+def packed(tokens: np.ndarray) -> bytes:
+    """Word numbers, compressed: all lowest bytes, then all second ones and so on."""
+    return pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def from_planes(data: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+def unpacked(data: pa.Scalar, n_tokens: pa.Scalar) -> np.ndarray:
+    """The word numbers that `packed` compressed."""
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 4 * n_tokens.as_py(), "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +219,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
             ids = pa.chunked_array([part.column(0) for part in slices]).combine_chunks()
             yield pa.RecordBatch.from_arrays([
                 pa.array([task + i]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([sizes.tobytes()]),
-                pa.array([hashes.tobytes()]), pa.array([planes(tokens)]), pa.array([len(tokens)])],
+                pa.array([hashes.tobytes()]), pa.array([packed(tokens)]), pa.array([len(tokens)])],
                 names=["chunk", "ids", "sizes", "words", "tokens", "n_tokens"])
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -232,8 +234,8 @@ def _answers(numbered: DataFrame, model: WordPairModel) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for chunk, words, tokens in zip(*(batch.column(i) for i in range(3))):
-                hashes, tokens = np.frombuffer(words.as_buffer(), np.uint64), from_planes(tokens)
+            for chunk, words, tokens, n_tokens in zip(*batch.columns):
+                hashes, tokens = np.frombuffer(words.as_buffer(), np.uint64), unpacked(tokens, n_tokens)
                 keys, pairs = np.sort(hashes), np.unique(pair_keys(hashes, tokens))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(parts)), pa.array(np.full(parts, chunk.as_py() % shares)), pa.array(np.full(parts, chunk.as_py())),
@@ -251,7 +253,7 @@ def _answers(numbered: DataFrame, model: WordPairModel) -> DataFrame:
         ends = [np.cumsum([0, *map(len, asked[c].to_pylist())]) // width for c, width in (("words", 8), ("pairs", 4))]
         return pa.table([asked["chunk"], asked["part"], cut(counts, ends[0]), cut(levels, ends[1])], names=["chunk", "part", "n", "levels"])
 
-    asked = numbered.select("chunk", "words", "tokens").mapInArrow(ask, "part bigint, share bigint, chunk bigint, words binary, pairs binary")
+    asked = numbered.select("chunk", "words", "tokens", "n_tokens").mapInArrow(ask, "part bigint, share bigint, chunk bigint, words binary, pairs binary")
     held = model.built.select("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))).alias("share"), "words", "n", "bits")
     return (held.groupBy("part", "share").cogroup(asked.groupBy("part", "share"))
             .applyInArrow(answer, "chunk bigint, part bigint, n binary, levels binary"))
@@ -267,7 +269,7 @@ def score_texts(docs: DataFrame, model: WordPairModel, id_col: str = "doc_id", t
 
     def score(texts, answers):
         answers = answers.sort_by("part")
-        hashes, tokens = joined(texts["words"], np.uint64), from_planes(texts["tokens"][0])
+        hashes, tokens = joined(texts["words"], np.uint64), unpacked(texts["tokens"][0], texts["n_tokens"][0])
         counts = np.empty(len(hashes))
         counts[np.argsort(hashes)] = joined(answers["n"], np.int64)
         _, place = np.unique(pair_keys(hashes, tokens), return_inverse=True)
