@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from heapq import heappush, heapreplace
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from rackhouse.operators.reshape import attribute_pivot, q
 from rackhouse.sources import monitor
 from rackhouse.sources.landing import read_table
 
+EVACUATION_SHARES = 16  # tasks among which the hosts of one cluster are dealt
+
 
 def attribute_bags(replies: DataFrame, wanted_stats: dict[str, list[str]] | None = None) -> DataFrame:
     """Ordered attribute bags (properties then stats) of every listed resource."""
@@ -143,6 +149,52 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return tables[0].union(tables[1])
 
 
+def evacuation_plan(vms: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Where each running VM can go while its host alone is emptied for maintenance; `target` is null if nowhere.
+
+    Targets are the other usable hosts of the same vCenter and cluster, with the memory that their own running
+    VMs leave. Each host's VMs go, largest first, to the target with most room left. A VM that does not fit
+    there fits nowhere, so none stays unplaced while a target has room for it. Hosts whose name is missing or
+    occurs twice take no part. One task plans whole hosts; a cluster's hosts are dealt to several tasks.
+    """
+    hundredths = lambda c: F.round(F.coalesce(c, F.lit(0.0)) * 100).cast("bigint")  # both tables have two decimals
+    named = (hosts.where("Name is not null").groupBy("Name").agg(F.count("*").alias("n"), *(
+        F.first(q(c)).alias(alias) for c, alias in (("vCenter", "vcenter"), ("Cluster", "cluster"), ("Connection state", "connection"),
+                                                    ("Maintenance state", "maintenance"), ("Host Memory | GB", "memory"))))
+             .where("n = 1").withColumnRenamed("Name", "host"))
+    memory = F.coalesce(q("Memory Utilization"), F.lit(0.0))
+    running = (vms.where(q("Power State") == "poweredOn")
+               .select(F.col("resource_id").alias("vm_id"), q("Current Host").alias("host"), memory.alias("memory_gb"), hundredths(memory).alias("need"))
+               .join(named.select("host", "vcenter", "cluster"), "host"))
+    used = running.groupBy("host").agg(F.sum("need").alias("used"))
+    targets = (named.where("connection = 'connected' and maintenance = 'notInMaintenance' and vcenter is not null and cluster is not null")
+               .join(used, "host", "left")
+               .select(F.col("vcenter").alias("in_vcenter"), F.col("cluster").alias("in_cluster"),
+                       F.explode(F.sequence(F.lit(0), F.lit(EVACUATION_SHARES - 1))).alias("in_share"), "host",
+                       (hundredths(F.col("memory")) - F.coalesce("used", F.lit(0))).alias("room")))
+    dealt = running.withColumn("share", F.pmod(F.hash("host"), F.lit(EVACUATION_SHARES)))
+
+    def plan(leaving, staying):
+        leaving = leaving.sort_by([("host", "ascending"), ("need", "descending"), ("vm_id", "ascending")])
+        rooms = sorted(zip(staying["room"].to_pylist(), staying["host"].to_pylist()), key=lambda r: (-r[0], r[1]))
+        placed = []
+        for host, machines in groupby(zip(leaving["host"].to_pylist(), leaving["need"].to_pylist()), key=itemgetter(0)):
+            untouched, touched = (r for r in rooms if r[1] != host), []
+            following = next(untouched, None)
+            for _, need in machines:
+                if following and (not touched or following[0] >= -touched[0][0]):
+                    heappush(touched, (-following[0], following[1]))
+                    following = next(untouched, None)
+                fits = bool(touched) and -touched[0][0] >= need
+                placed.append(touched[0][1] if fits else None)
+                if fits:
+                    heapreplace(touched, (touched[0][0] + need, touched[0][1]))
+        return leaving.select(["vm_id", "host", "memory_gb"]).append_column("target", pa.array(placed, pa.string()))
+
+    return (dealt.groupBy("vcenter", "cluster", "share").cogroup(targets.groupBy("in_vcenter", "in_cluster", "in_share"))
+            .applyInArrow(plan, "vm_id string, host string, memory_gb double, target string"))
+
+
 # ---- jobs over landed tables -------------------------------------------------------------
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,6 +249,12 @@ def cluster_capacity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster_capacity(vm_rows(replies), host_rows(replies))
 
 
+def evacuation_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the running VMs of each host can go while it is under maintenance."""
+    replies = _replies(spark, base_dir)
+    return evacuation_plan(vm_rows(replies), host_rows(replies))
+
+
 def snapshot_changes_job(spark: SparkSession, base_dir: str, since: dt.datetime = dt.datetime(2026, 11, 30, 2, 25)) -> DataFrame:
     """What changed in the inventory since a moment of the run: the replies landed before it against all of them."""
     replies = _replies(spark, base_dir)
