@@ -1,6 +1,8 @@
 """Duplicate, neighbour and revisit operators against brute force on small tables with odd rows."""
 
 import datetime as dt
+import uuid
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +22,31 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_components_never_pass_through_the_driver(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)], "a bigint, b bigint")
+    found = connected_components(links)
+    assert len(found.collect()) == 60
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_read_texts_twice_however_many_comparisons_follow(spark, scratch):
+    words = [f"w{i}" for i in range(60)]
+    alone = [" ".join(f"t{i}v{k}" for k in range(20)) for i in range(300)]
+    texts = alone + [" ".join(words), " ".join(words[:-1] + ["end"]), " ".join(words[1:])]
+    docs = spark.createDataFrame([(i - 150, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+
+    def logged(batches):
+        for batch in batches:
+            with open(f"{scratch}/{uuid.uuid4()}", "w") as log:
+                log.write("\n".join(map(str, batch.column(0).to_pylist())) + "\n")
+            yield batch
+
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(docs.mapInArrow(logged, docs.schema)).collect()}
+    assert got == {i - 150: min(i, 300) - 150 for i in range(303)}
+    # Once for the signatures and once for the sets, however many comparisons follow.
+    assert sum(len(path.read_text().split()) for path in Path(scratch).iterdir()) == 2 * len(texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(2)
     elements = draw.integers(0, 2**63, 500).astype(np.uint64)
