@@ -132,7 +132,8 @@ def merge_attributes(ids: DataFrame, properties: DataFrame, metrics: DataFrame)
     """One ordered attribute bag per listed resource: properties by position, then stats by position.
 
     `ord` numbers the combined items from 0. A listed resource with neither side keeps one row
-    with NULL ord, name and value; resources that are not listed are left out.
+    with NULL ord, name and value; resources that are not listed are left out. The join asks for a
+    merge: the items are many times larger than the shuffled replies that their size is guessed from.
     """
     from pyspark.sql import Window
 
@@ -142,5 +143,5 @@ def merge_attributes(ids: DataFrame, properties: DataFrame, metrics: DataFrame)
     w = Window.partitionBy("resource_id").orderBy("side", "pos")
     ordered = items.withColumn("ord", (F.row_number().over(w) - 1).cast("int")).drop("side", "pos")
     resources = ids.select("resource_kind", "resource_id").distinct()
-    return (resources.join(ordered, "resource_id", "left")
+    return (resources.join(ordered.hint("merge"), "resource_id", "left")
                      .select("resource_kind", "resource_id", "ord", "name", "value"))
