@@ -100,7 +100,8 @@ def attribute_columns(replies: DataFrame, kind: str, attributes: list[str], stat
     """One row per listed resource of `kind` with one text column per attribute.
 
     Only replies of that kind are parsed, and each resource's wanted items are picked from its two
-    latest replies without spreading them over rows. Of items with one name the last counts, and a
+    latest replies without spreading them over rows. The joins ask for a merge: shuffled replies look small
+    enough to broadcast, but what is read from them grows with the number of resources. Of items with one name the last counts, and a
     stat counts before a property. A resource with none of the attributes keeps a row of NULLs.
     """
     own = replies.where(F.col("resource_kind") == kind)
@@ -113,7 +114,7 @@ def attribute_columns(replies: DataFrame, kind: str, attributes: list[str], stat
         _text(s, "$.statKey.key").alias("name"), decimal_text(_reading(s)).alias("value"))).alias("metrics"))
     none = F.array().cast("array<struct<name:string,value:string>>")
     items = (resource_ids(own).select("resource_id").distinct()
-             .join(properties, "resource_id", "left").join(metrics, "resource_id", "left")
+             .join(properties.hint("merge"), "resource_id", "left").join(metrics.hint("merge"), "resource_id", "left")
              .select("resource_id", F.concat(F.coalesce("properties", none), F.coalesce("metrics", none)).alias("items")))
 
     def last(attribute: str) -> Column:

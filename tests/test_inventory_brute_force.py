@@ -1,6 +1,7 @@
 """VM and host inventory, attribute bags and tag lists recomputed in plain Python from the landed replies."""
 
 import collections
+import datetime as dt
 import json
 import os
 
@@ -9,6 +10,7 @@ import pytest
 
 from rackhouse import settings
 from rackhouse.plans import inventory
+from rackhouse.sources import monitor
 from tests import plain
 
 WANTED = {"VirtualMachine": settings.VM_STATS, "HostSystem": settings.HOST_STATS}
@@ -120,3 +122,21 @@ def test_properties_are_those_of_the_latest_reply(spark, folder, bags):
                 for pos, item in enumerate(found.get("property") or [])]
     got = inventory.resource_properties_job(spark, folder).select("resource_id", "pos", "name", "value").collect()
     assert plain.counted(got) == plain.counted(expected)
+
+
+def test_replies_are_merged_without_a_broadcast(spark):
+    """Shuffled replies look small, but the attributes read from them grow with the number of resources."""
+    page = '{"resourceList": [{"identifier": "a"}, {"identifier": "b"}]}'
+    listed = '{"property": [{"name": "p", "value": "1"}, {"name": "q", "value": "2"}, {"name": "p", "value": "3"}]}'
+    stats = '{"values": [{"stat-list": {"stat": [{"statKey": {"key": "s"}, "data": [4.5]}]}}]}'
+    rows = [(1, "resources", None, page), (2, "properties", "a", listed), (3, "stats", "a", stats)]
+    replies = spark.createDataFrame([(i, "VirtualMachine", e, r, 0, dt.datetime(2026, 11, 30), 200, b) for i, e, r, b in rows],
+                                    "reply_id long, resource_kind string, endpoint string, resource_id string, page int, "
+                                    "fetched_at timestamp_ntz, status int, body string")
+    wide = monitor.attribute_columns(replies, "VirtualMachine", ["p", "s"], ["s"])
+    assert sorted(map(tuple, wide.collect())) == [("a", "3", "4.5"), ("b", None, None)]
+    bags = inventory.attribute_bags(replies, {"VirtualMachine": ["s"]})
+    assert sorted((r["resource_id"], r["ord"], r["value"]) for r in bags.collect() if r["name"]) == [
+        ("a", 0, "1"), ("a", 1, "2"), ("a", 2, "3"), ("a", 3, "4.5")]
+    for table in (wide, bags):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
