@@ -18,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     from a node to itself keeps the node.
     """
     checkpoint_dir(links.sparkSession)
-    nodes = links.select("a").union(links.select("b")).distinct()
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    given = links.select("a", "b").distinct().checkpoint()  # what finds the links runs once
+    nodes = given.select("a").union(given.select("b")).distinct()
+    links = given.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = None
     while True:
         both = links.union(links.select("b", "a"))

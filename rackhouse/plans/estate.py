@@ -68,12 +68,12 @@ def application_move_groups(vms: DataFrame, nas: DataFrame, san: DataFrame) -> D
     def shared(rows: DataFrame, thing: str, app: str) -> DataFrame:
         uses = rows.select(q(thing).alias("thing"), q(app).alias("a")).where(is_id(F.col("a"))).distinct()
         first = uses.where("thing is not null").groupBy("thing").agg(F.min("a").alias("b"))
-        return uses.join(first, "thing", "left").select("a", F.coalesce("b", "a").alias("b"))
+        return uses.join(first.hint("merge"), "thing", "left").select("a", F.coalesce("b", "a").alias("b"))
 
     links = on_vms.union(shared(nas, "Path", "APP-ID")).union(shared(san, "StorageGroupName", "APP -ID"))
     groups = connected_components(links).select(F.col("node").alias("app_id"), F.col("component").alias("group_id"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_id").select("app_id", "group_id", "group_size")
+    return groups.join(sizes.hint("merge"), "group_id").select("app_id", "group_id", "group_size")
 
 
 def ids_together(vms: DataFrame, nas: DataFrame, san: DataFrame) -> DataFrame:

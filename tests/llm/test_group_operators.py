@@ -29,6 +29,17 @@ def test_components_never_pass_through_the_driver(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_components_work_out_their_links_once(spark, scratch):
+    def logged(batches):
+        for batch in batches:
+            Path(scratch, str(uuid.uuid4())).write_text("x" * len(batch))
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 5)], "a bigint, b bigint")
+    assert connected_components(links.mapInArrow(logged, links.schema)).count() == 4
+    assert sum(len(path.read_text()) for path in Path(scratch).iterdir()) == 3
+
+
 def test_near_duplicates_read_texts_twice_however_many_comparisons_follow(spark, scratch):
     words = [f"w{i}" for i in range(60)]
     alone = [" ".join(f"t{i}v{k}" for k in range(20)) for i in range(300)]
