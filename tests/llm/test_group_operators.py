@@ -40,6 +40,19 @@ def test_components_work_out_their_links_once(spark, scratch):
     assert sum(len(path.read_text()) for path in Path(scratch).iterdir()) == 3
 
 
+def test_components_of_small_graphs_leave_few_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.glob("rdd-*"))
+    found = connected_components(session.createDataFrame([(i, i + 1) for i in range(1, 9)], "a bigint, b bigint"))
+    assert {r["component"] for r in found.collect()} == {1}
+    # The given links are kept as they come; the steps that follow take no more tasks than there are cores.
+    steps = [len(list(folder.glob("part-*"))) for folder in set(kept.glob("rdd-*")) - before]
+    assert sorted(steps)[-2] <= spark.sparkContext.defaultParallelism
+
+
 def test_near_duplicates_read_texts_twice_however_many_comparisons_follow(spark, scratch):
     words = [f"w{i}" for i in range(60)]
     alone = [" ".join(f"t{i}v{k}" for k in range(20)) for i in range(300)]
