@@ -31,11 +31,12 @@ def max_fields(lines: DataFrame, *, sep: str = ",", line_no: str = "line_no", he
     return max(int(n or 1), 1)
 
 
-def parse_fields(line: Column, n: int, sep: str = ",") -> Column:
-    """The fields of one delimited line as an array of `n` strings (missing fields are NULL)."""
+def parse_fields(line: Column, n: int, sep: str = ",", null_tokens: tuple[str, ...] = ()) -> Column:
+    """The fields of one delimited line as an array of `n` strings (NULL if missing or one of `null_tokens`)."""
     schema = ", ".join(f"f{i} string" for i in range(n))
     parsed = F.from_csv(line, schema, _csv_options(sep))
-    return F.array(*[parsed[f"f{i}"] for i in range(n)])
+    fields = [parsed[f"f{i}"] for i in range(n)]
+    return F.array(*[F.when(~f.isin(*null_tokens), f) if null_tokens else f for f in fields])
 
 
 def header_names(lines: DataFrame, file_cols: list[str], *, sep: str = ",", line_no: str = "line_no",
@@ -66,24 +67,21 @@ def delimited_records(lines: DataFrame, file_cols: list[str], columns: list[str]
         columns = [r["name"] for r in header_names(lines, file_cols, sep=sep, line_no=line_no,
                                                    header_line=header_line, n=n).collect()]
     keep = [c for c in (keep or []) if c not in file_cols and c != line_no]
+    # Each name's position is looked up once per header. Done per line, the code of a row grows so large with
+    # the columns that the JVM no longer compiles it.
+    places = [F.array_position("_hdr", F.lit(c)).cast("int").alias(f"_at{i}") for i, c in enumerate(columns)]
     headers = (lines.where(F.col(line_no) == header_line)
-                    .select(*file_cols, parse_fields(F.col("line"), n, sep).alias("_hdr")))
+                    .select(*file_cols, parse_fields(F.col("line"), n, sep).alias("_hdr")).select(*file_cols, *places))
     about = []
     if files is not None:
         about = [c for c in files.columns if c not in file_cols]
         headers = headers.join(files, file_cols)
     data = (lines.where((F.col(line_no) > header_line) & (F.trim(F.col("line")) != ""))
-                 .select(*file_cols, line_no, *keep, parse_fields(F.col("line"), n, sep).alias("_vals")))
+                 .select(*file_cols, line_no, *keep, parse_fields(F.col("line"), n, sep, null_tokens).alias("_vals")))
     # A struct as key makes Spark shuffle both sides here even if the headers were joined before; only
     # then can adaptive execution split the lines of one file.
     file = F.struct(*file_cols)
     joined = data.withColumn("_file", file).join(headers.withColumn("_file", file).drop(*file_cols), "_file")
 
-    def cell(name: str) -> Column:
-        pos = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.get(F.col("_vals"), pos - 1))
-        if null_tokens:
-            value = F.when(~value.isin(*null_tokens), value)
-        return value.alias(name)
-
-    return joined.select(*file_cols, line_no, *keep, *about, *[cell(c) for c in columns])
+    cells = [F.get("_vals", F.col(f"_at{i}") - 1).alias(c) for i, c in enumerate(columns)]
+    return joined.select(*file_cols, line_no, *keep, *about, *cells)

@@ -79,3 +79,17 @@ def test_flatten_drifting_records(spark):
     paths = assets.key_paths(df, ["pos"]).groupBy(F.array_join("path", ".").alias("p")).count().collect()
     assert {r.p: r["count"] for r in paths} == {"Asset_ID": 3, "Host.Name": 2, "Host.Site.Code": 1, "Owners": 1,
                                                 "Extra": 1, "DB_Version_Number": 2}
+
+
+def test_code_for_delimited_lines_is_small_enough_to_be_compiled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    names = [f"c{i}" for i in range(12)]
+    lines = session.createDataFrame([(1, 0, ",".join(names)), (1, 1, ",".join(["2026-11-30"] * 12))], "file_id int, line_no int, line string")
+    rows = delimited_records(lines, ["file_id"], names)
+    rows = rows.where(F.try_to_timestamp("c5", F.lit("yyyy-MM-dd")).between("2026-01-01", "2027-01-01"))
+    assert rows.count() == 1
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    # The JVM interprets methods of 8,000 bytes and more for ever, which is many times slower.
+    assert max(sizes) < 8000
